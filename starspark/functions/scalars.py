@@ -27,6 +27,11 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def try_cast(c: str | Column, data_type: str) -> Column:
+    """Cast that gives NULL instead of failing on a value that does not parse."""
+    return _col(c).try_cast(data_type)
+
+
 def map_values(c: str | Column, mapping: Mapping, default: Column | object | None = None) -> Column:
     """Dictionary recode where an unmapped value becomes NULL, then ``default`` if given."""
     lookup = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
@@ -68,7 +73,7 @@ def full_name(first: str | Column, middle: str | Column, last: str | Column) ->
 
 def year_from_slug(c: str | Column) -> Column:
     """Year at the end of a slug such as ``tokyo-2020``; NULL when there is none."""
-    return F.try_cast(F.nullif(F.regexp_extract(_col(c), r"-(\d{4})$", 1), F.lit("")), "int")
+    return try_cast(F.nullif(F.regexp_extract(_col(c), r"-(\d{4})$", 1), F.lit("")), "int")
 
 
 def date_key(c: str | Column) -> Column:

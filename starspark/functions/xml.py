@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starspark.functions.scalars import empty_to_null, strip_markup, xml_date
+from starspark.functions.scalars import try_cast, empty_to_null, strip_markup, xml_date
 
 XML_OPTIONS = {"ignoreNamespace": "true", "ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE"}
 
@@ -70,17 +70,17 @@ def demographics_fields(c: str | Column) -> Column:
     d = parse_xml(c, DEMOGRAPHICS_SCHEMA)
     flag = d["HomeOwnerFlag"]
     return F.struct(
-        F.try_cast(d["TotalPurchaseYTD"], "decimal(19,4)").alias("totalpurchaseytd"),
+        try_cast(d["TotalPurchaseYTD"], "decimal(19,4)").alias("totalpurchaseytd"),
         xml_date(d["DateFirstPurchase"]).alias("datefirstpurchase"),
         xml_date(d["BirthDate"]).alias("birthdate"),
         d["MaritalStatus"].alias("maritalstatus"),
-        F.try_cast(d["YearlyIncome"], "int").alias("yearlyincome"),
+        try_cast(d["YearlyIncome"], "int").alias("yearlyincome"),
         d["Gender"].alias("gender"),
-        F.try_cast(d["TotalChildren"], "int").alias("totalchildren"),
-        F.try_cast(d["NumberChildrenAtHome"], "int").alias("numberchildrenathome"),
+        try_cast(d["TotalChildren"], "int").alias("totalchildren"),
+        try_cast(d["NumberChildrenAtHome"], "int").alias("numberchildrenathome"),
         d["Education"].alias("education"),
         d["Occupation"].alias("occupation"),
-        F.when(flag == "1", True).when(flag == "0", False).otherwise(F.try_cast(flag, "boolean")).alias("homeownerflag"),
-        F.try_cast(d["NumberCarsOwned"], "int").alias("numbercarsowned"),
+        F.when(flag == "1", True).when(flag == "0", False).otherwise(try_cast(flag, "boolean")).alias("homeownerflag"),
+        try_cast(d["NumberCarsOwned"], "int").alias("numbercarsowned"),
         d["CommuteDistance"].alias("commutedistance"),
     )

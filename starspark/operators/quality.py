@@ -110,5 +110,5 @@ def profile_table(df: DataFrame, table_name: str) -> DataFrame:
                  F.lit(f.dataType.simpleString()).alias("data_type"), F.col(f"_ss_n{i}").cast("long").alias("null_count"))
         for i, f in enumerate(fields)])
     return counts.select(F.col("_ss_rows").cast("long").alias("row_count"), F.explode(entries).alias("e")).select(
-        F.lit(table_name).alias("table_name"), "e.column_name", F.col("e.position").cast("int"), "e.data_type",
+        F.lit(table_name).alias("table_name"), "e.column_name", F.col("e.position").cast("int").alias("position"), "e.data_type",
         "row_count", "e.null_count")

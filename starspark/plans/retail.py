@@ -208,12 +208,11 @@ def sales_breakdowns(spark: SparkSession, root: str) -> DataFrame:
     lines = sales_lines(spark, root)
     amount = F.col("orderqty") * F.col("unitprice") * (F.lit(1) - F.col("unitpricediscount"))
     lines = lines.select("customerid", "salespersonid", "territoryid", amount.alias("amount"))
-    lines.createOrReplaceTempView("_ss_sales_lines")
-    out = lines.sparkSession.sql("""
-        SELECT customerid, salespersonid, territoryid, grouping_id(customerid, salespersonid, territoryid) AS gid,
-               count(*) AS lines, coalesce(sum(amount), 0) AS amount
-        FROM _ss_sales_lines
-        GROUPING SETS ((customerid), (salespersonid), (territoryid), (salespersonid, customerid))""")
+    sets = [[F.col("customerid")], [F.col("salespersonid")], [F.col("territoryid")],
+            [F.col("salespersonid"), F.col("customerid")]]
+    out = lines.groupingSets(sets, "customerid", "salespersonid", "territoryid").agg(
+        F.grouping_id("customerid", "salespersonid", "territoryid").alias("gid"),
+        F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("amount"), F.lit(0)).alias("amount"))
     grouping = (F.when(F.col("gid") == 3, "customer").when(F.col("gid") == 5, "salesperson")
                 .when(F.col("gid") == 6, "territory").when(F.col("gid") == 1, "salesperson_customer"))
     return out.select(grouping.alias("grouping"), "customerid", "salespersonid", "territoryid",
