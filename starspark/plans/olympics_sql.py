@@ -97,3 +97,5 @@ WHERE slug_game NOT IN (SELECT game_slug FROM games_hosts) GROUP BY 2
 UNION ALL
 SELECT 'gender', event_gender, count(*) FROM medal_results
 WHERE event_gender NOT IN ('Men', 'Women', 'Mixed') GROUP BY 2"""
+
+MEDAL_TALLY_SQL = "SELECT country_name, medal_type, count(*) AS medals FROM medal_results GROUP BY 1, 2"

@@ -300,3 +300,26 @@ def dim_sales_territory_frame(spark: SparkSession, root: str) -> DataFrame:
 
 def line_window() -> Window:
     return Window.partitionBy("salesorderid").orderBy("salesorderdetailid")
+
+
+# ---------------------------------------------------------------------------------------------------------------
+# Approximate dashboard figures
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct ordering customers per calendar month (sketches merge map-side)."""
+    h = table(spark, root, "order_headers")
+    return h.groupBy(F.year("orderdate").cast("int").alias("calendaryear"),
+                     F.month("orderdate").cast("int").alias("month")).agg(
+        F.approx_count_distinct("customerid", rsd).cast("long").alias("customers"))
+
+
+def approx_order_value_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
+    """Median, 90th and 99th percentile of order value per territory from mergeable quantile sketches
+    (rank error at most 1/accuracy of the territory's orders), with the exact order count."""
+    h = headers(spark, root).where(F.col("totaldue").isNotNull())
+    q = h.groupBy("territoryid").agg(
+        F.count(F.lit(1)).cast("long").alias("orders"),
+        F.percentile_approx(F.col("totaldue"), [0.5, 0.9, 0.99], accuracy).alias("q"))
+    return q.select("territoryid", "orders", *[F.col("q")[i].cast("decimal(19,4)").alias(n)
+                                               for i, n in enumerate(["p50", "p90", "p99"])])
