@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: StructType, header: bool = True, sep: str = ",",
+def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str, header: bool = True, sep: str = ",",
                    encoding: str = "UTF-8", strict: bool = True) -> DataFrame:
     """Read delimited text by a declared schema, binding fields by position (header text is ignored).
 
-    Empty unquoted fields are NULL, a quoted empty field is an empty string, and quotes are doubled as in RFC 4180.
+    Empty fields are NULL (Spark's reader reads a quoted empty field as NULL too), and quotes are doubled as in
+    RFC 4180.
     With ``strict`` a value that does not parse to its declared type fails the read.
     """
     return (spark.read.schema(schema)
@@ -24,7 +25,7 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType, header: b
             .csv(path))
 
 
-def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = "\t", encoding: str = "UTF-8",
+def read_delimited(spark: SparkSession, path: str, schema: StructType | str, sep: str = "\t", encoding: str = "UTF-8",
                    columns: Sequence[str] | None = None) -> DataFrame:
     """Headerless delimited files bound by position; ``columns`` optionally reorders or subsets the result."""
     df = read_csv_typed(spark, path, schema, header=False, sep=sep, encoding=encoding)

@@ -26,9 +26,9 @@ def spark():
     session = build_session(
         master="local[4]", shuffle_partitions=4,
         extra={"spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
+               "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
                "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
-    session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 
@@ -50,7 +50,12 @@ def normalized(rows) -> list:
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
-def duckdb_rows(root: str, sql: str, tables: list[str]):
+SOURCE_TABLES = ["medal_results", "games_hosts", "country_continents", "country_indicators", "life_expectancy",
+                 "order_headers", "order_details", "order_reasons", "people", "products", "sales_staff",
+                 "currency_rates"]
+
+
+def duckdb_rows(root: str, sql: str, tables: list[str] = SOURCE_TABLES):
     import duckdb
 
     con = duckdb.connect()
