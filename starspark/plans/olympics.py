@@ -157,6 +157,32 @@ def build_medal_fact_rejects(src: OlympicSources, dims: OlympicDims) -> DataFram
                          "country_name", "medal_type", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def medal_rows(src: OlympicSources) -> DataFrame:
+    """The medal rows the fact keeps, with the attributes the questions use, found on natural keys alone.
+
+    A medal row is kept exactly when its five lookups succeed: its country is listed, its athlete name is usable,
+    its discipline and title are present and its slug names a Games. Checking those conditions directly gives the
+    fact's rows and attributes without computing surrogate keys, so the questions need no checkpoints and read only
+    the columns they use. The lookup tables hold one row per country or Games; Spark broadcasts them after its
+    size check.
+    """
+    countries = src.continents.groupBy("country_name").agg(F.min("region").alias("region"))
+    games = src.hosts.groupBy(F.col("game_slug")).agg(
+        F.max_by(F.struct("game_year", "game_season"), "host_id").alias("_g"),
+        F.max("game_location").alias("game_location"))
+    games = games.select("game_slug", F.col("_g.game_year").cast("int").alias("year"),
+                         F.col("_g.game_season").alias("game_season"), "game_location").where(
+        F.col("year").isNotNull() & F.col("game_season").isNotNull())
+    m = src.medals.select(
+        F.col("discipline_title").alias("discipline"), "event_title", F.col("slug_game").alias("game_slug"),
+        "country_name", "medal_type", F.col("athlete_full_name").alias("full_name"),
+        athlete_gender(F.col("event_gender")).alias("gender"))
+    m = m.where(F.col("full_name").isNotNull() & (F.col("full_name") != PLACEHOLDER_NAME)
+                & ~F.col("full_name").rlike(PLACEHOLDER_PATTERN)
+                & F.col("discipline").isNotNull() & F.col("event_title").isNotNull())
+    return m.join(countries, "country_name").join(games, "game_slug")
+
+
 def medal_facts(src: OlympicSources) -> DataFrame:
     """The fact joined to the dimension attributes the questions use. Dimensions are tiny next to the fact, and
     Spark broadcasts them after its size check."""
@@ -267,7 +293,7 @@ def unmapped_values(spark: SparkSession, root: str, fail: bool = False) -> DataF
 
 def top_country_by_discipline(spark: SparkSession, root: str) -> DataFrame:
     """Per discipline: medal total and the country with most medals (ties to the smallest name)."""
-    f = medal_facts(OlympicSources.read(spark, root))
+    f = medal_rows(OlympicSources.read(spark, root))
     cells = f.groupBy("discipline", "country_name").agg(F.count(F.lit(1)).alias("n"))
     totals = cells.groupBy("discipline").agg(F.sum("n").cast("long").alias("medals"))
     top = max_member(cells, ["discipline"], "country_name", "n", "top_country", "top_country_medals")
@@ -277,7 +303,7 @@ def top_country_by_discipline(spark: SparkSession, root: str) -> DataFrame:
 
 def top_discipline_by_region(spark: SparkSession, root: str) -> DataFrame:
     """Per region (NULL is a group): medal total and the discipline with most medals (ties to the smallest)."""
-    f = medal_facts(OlympicSources.read(spark, root))
+    f = medal_rows(OlympicSources.read(spark, root))
     cells = f.groupBy("region", "discipline").agg(F.count(F.lit(1)).alias("n"))
     totals = cells.groupBy("region").agg(F.sum("n").cast("long").alias("medals"))
     top = max_member(cells, ["region"], "discipline", "n", "top_discipline", "top_discipline_medals")
@@ -287,21 +313,21 @@ def top_discipline_by_region(spark: SparkSession, root: str) -> DataFrame:
 
 def country_ranking(spark: SparkSession, root: str, discipline: str = "Athletics") -> DataFrame:
     """Medals per country in one discipline, ranked with ties sharing a rank."""
-    f = medal_facts(OlympicSources.read(spark, root)).where(F.col("discipline") == discipline)
+    f = medal_rows(OlympicSources.read(spark, root)).where(F.col("discipline") == discipline)
     counts = f.groupBy("country_name").agg(F.count(F.lit(1)).alias("medals"))
     return rank_desc(counts, "medals", "medal_rank").select("country_name", "medals", "medal_rank")
 
 
 def discipline_ranking(spark: SparkSession, root: str, region: str = "Europe") -> DataFrame:
     """Medals per discipline within one region, ranked with ties sharing a rank."""
-    f = medal_facts(OlympicSources.read(spark, root)).where(F.col("region") == region)
+    f = medal_rows(OlympicSources.read(spark, root)).where(F.col("region") == region)
     counts = f.groupBy("discipline").agg(F.count(F.lit(1)).alias("medals"))
     return rank_desc(counts, "medals", "medal_rank").select("discipline", "medals", "medal_rank")
 
 
 def gender_mix_latest_games(spark: SparkSession, root: str, discipline: str = "Athletics", n: int = 3) -> DataFrame:
     """Medals by year and athlete gender over the ``n`` latest years in which the discipline awarded medals."""
-    f = medal_facts(OlympicSources.read(spark, root)).where(F.col("discipline") == discipline)
+    f = medal_rows(OlympicSources.read(spark, root)).where(F.col("discipline") == discipline)
     counts = f.groupBy("year", "gender").agg(F.count(F.lit(1)).alias("medals"))
     latest = counts.select("year").distinct().orderBy(F.col("year").desc()).limit(n)
     return counts.join(latest, "year", "left_semi").select(F.col("year").cast("int"), "gender", "medals")
@@ -309,14 +335,14 @@ def gender_mix_latest_games(spark: SparkSession, root: str, discipline: str = "A
 
 def region_trend(spark: SparkSession, root: str, region: str = "Europe", discipline: str = "Athletics") -> DataFrame:
     """Medals per Games year for one region in one discipline."""
-    f = medal_facts(OlympicSources.read(spark, root)).where(
+    f = medal_rows(OlympicSources.read(spark, root)).where(
         (F.col("region") == region) & (F.col("discipline") == discipline))
     return f.groupBy(F.col("year").cast("int").alias("year")).agg(F.count(F.lit(1)).alias("medals"))
 
 
 def hosting_impact_country(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """Per Games and country: medals there minus medals at all other Games; the top ``n`` values with ties."""
-    f = medal_facts(OlympicSources.read(spark, root))
+    f = medal_rows(OlympicSources.read(spark, root))
     tally = f.groupBy("game_slug", "country_name").agg(F.count(F.lit(1)).alias("tally"))
     overall = tally.groupBy("country_name").agg(F.sum("tally").alias("overall"))
     impact = tally.join(overall, "country_name").select(
@@ -328,7 +354,7 @@ def hosting_impact_country(spark: SparkSession, root: str, n: int = 5) -> DataFr
 def hosting_impact_region(spark: SparkSession, root: str) -> DataFrame:
     """Per region: medals won at Games a country hosted (location equals the country name), other medals, and
     the absolute difference."""
-    f = medal_facts(OlympicSources.read(spark, root))
+    f = medal_rows(OlympicSources.read(spark, root))
     host = F.coalesce(F.col("game_location") == F.col("country_name"), F.lit(False))
     out = f.groupBy("region").agg(F.count_if(host).alias("host_medals"), F.count_if(~host).alias("other_medals"))
     return out.select("region", F.col("host_medals").cast("long"), F.col("other_medals").cast("long"),
@@ -345,7 +371,7 @@ def most_versatile_athlete(spark: SparkSession, root: str) -> DataFrame:
 
 def medal_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Medal counts rolled up region > country > medal type, with a ``level`` that tells a NULL member from ALL."""
-    f = medal_facts(OlympicSources.read(spark, root))
+    f = medal_rows(OlympicSources.read(spark, root))
     r = f.rollup("region", "country_name", "medal_type").agg(
         F.count(F.lit(1)).alias("medals"), F.grouping_id().alias("_gid"))
     level = F.when(F.col("_gid") == 0, 3).when(F.col("_gid") == 1, 2).when(F.col("_gid") == 3, 1).otherwise(0)
@@ -355,7 +381,7 @@ def medal_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 def medal_scoped_distinct(spark: SparkSession, root: str) -> DataFrame:
     """Per region: how many distinct per-country medal totals there are, and how many countries have medals."""
-    f = medal_facts(OlympicSources.read(spark, root))
+    f = medal_rows(OlympicSources.read(spark, root))
     per_country = f.groupBy("region", "country_name").agg(F.count(F.lit(1)).alias("total"))
     return per_country.groupBy("region").agg(F.count_distinct("total").cast("long").alias("distinct_totals"),
                                              F.count(F.lit(1)).cast("long").alias("countries"))
