@@ -16,7 +16,7 @@ from starspark.functions.scalars import EVENT_GENDER_TO_ATHLETE, TEAM_EVENT, map
 from starspark.operators.keys import lookup_table, surrogate_keys
 from starspark.operators.quality import DataQualityError, check_foreign_keys, fail_if_any, unmatched_values
 from starspark.operators.ranking import max_member, rank_desc, top_n_with_ties
-from starspark.session import table, table_path
+from starspark.session import reliable_checkpoint, table, table_path
 from starspark.sources.writers import load_replace
 
 PLACEHOLDER_NAME = "- -"
@@ -146,15 +146,26 @@ def build_fact_medal_wins(src: OlympicSources, dims: OlympicDims) -> DataFrame:
                        F.col("host_id").cast("int"), "medal_type")
 
 
-def build_medal_fact_rejects(src: OlympicSources, dims: OlympicDims) -> DataFrame:
-    """Medal rows the fact drops, with the first lookup that failed: country, athlete, event, then games."""
-    looked = medal_lookups(src, dims)
-    reason = (F.when(F.col("country_id").isNull(), "country")
-              .when(F.col("athlete_id").isNull(), "athlete")
-              .when(F.col("event_id").isNull(), "event")
-              .when(F.col("time_id").isNull() | F.col("host_id").isNull(), "games"))
-    return looked.select("discipline_title", "slug_game", "event_title", "event_gender", "athlete_full_name",
-                         "country_name", "medal_type", reason.alias("reason")).where(F.col("reason").isNotNull())
+def build_medal_fact_rejects(src: OlympicSources, dims: "OlympicDims | None" = None) -> DataFrame:
+    """Medal rows the fact drops, with the first lookup that failed: country, athlete, event, then games.
+
+    A lookup fails exactly when its natural key has no dimension row: an unlisted country, a missing or placeholder
+    athlete name, a missing discipline or title, or a slug naming no Games. Those conditions are checked directly,
+    so no surrogate keys are needed (``dims`` is accepted for callers that have them).
+    """
+    countries = src.continents.select("country_name").distinct().withColumn("_c", F.lit(True))
+    games = (src.hosts.where(F.col("game_year").isNotNull() & F.col("game_season").isNotNull())
+             .select(F.col("game_slug").alias("slug_game")).distinct().withColumn("_g", F.lit(True)))
+    m = src.medals.join(countries, "country_name", "left").join(games, "slug_game", "left")
+    name = F.col("athlete_full_name")
+    athlete_ok = name.isNotNull() & (name != PLACEHOLDER_NAME) & ~name.rlike(PLACEHOLDER_PATTERN)
+    event_ok = F.col("discipline_title").isNotNull() & F.col("event_title").isNotNull()
+    reason = (F.when(F.col("_c").isNull(), "country")
+              .when(~F.coalesce(athlete_ok, F.lit(False)), "athlete")
+              .when(~event_ok, "event")
+              .when(F.col("_g").isNull(), "games"))
+    return m.select("discipline_title", "slug_game", "event_title", "event_gender", "athlete_full_name",
+                    "country_name", "medal_type", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def medal_rows(src: OlympicSources) -> DataFrame:
@@ -242,13 +253,15 @@ def build_warehouse(spark: SparkSession, src: OlympicSources, schema: str = "oly
         written[name] = load_replace(df, table_path(spark, schema, name))
     dims = OlympicDims(written["dimcountry"], written["dimtime"], written["dimathlete"], written["dimevent"],
                        written["dimhost"])
-    fact = build_fact_medal_wins(src, dims)
+    fact = reliable_checkpoint(build_fact_medal_wins(src, dims))
+    orphans = None
     for key, dim_name in (("country_id", "dimcountry"), ("athlete_id", "dimathlete"), ("event_id", "dimevent"),
                           ("time_id", "dimtime"), ("host_id", "dimhost")):
-        orphans = check_foreign_keys(fact, [key], written[dim_name], [key], f"factmedalwins_{key}")
-        fail_if_any(orphans, f"fact key {key} missing from {dim_name}")
+        one = check_foreign_keys(fact, [key], written[dim_name], [key], f"factmedalwins_{key}")
+        orphans = one if orphans is None else orphans.unionByName(one)
+    fail_if_any(orphans, "fact keys missing from their written dimensions")
     written["factmedalwins"] = load_replace(fact, table_path(spark, schema, "factmedalwins"))
-    load_replace(build_medal_fact_rejects(src, dims), table_path(spark, schema, "factmedalwins_rejects"))
+    load_replace(build_medal_fact_rejects(src), table_path(spark, schema, "factmedalwins_rejects"))
     return written
 
 
@@ -258,8 +271,7 @@ def fact_medal_wins(spark: SparkSession, root: str) -> DataFrame:
 
 
 def medal_fact_rejects(spark: SparkSession, root: str) -> DataFrame:
-    src = OlympicSources.read(spark, root)
-    return build_medal_fact_rejects(src, OlympicDims.build(src))
+    return build_medal_fact_rejects(OlympicSources.read(spark, root))
 
 
 def olympics_warehouse_build(spark: SparkSession, root: str) -> DataFrame:
@@ -362,11 +374,18 @@ def hosting_impact_region(spark: SparkSession, root: str) -> DataFrame:
 
 
 def most_versatile_athlete(spark: SparkSession, root: str) -> DataFrame:
-    """Athletes (name and gender) with medals in the largest number of distinct events, team entries excluded."""
-    f = medal_facts(OlympicSources.read(spark, root)).where(F.col("gender") != TEAM_EVENT)
-    per = f.groupBy("athlete_id", "full_name", "gender").agg(F.count_distinct("event_id").alias("events"))
-    return top_n_with_ties(per, "events", 1).select("athlete_id", "full_name", "gender",
-                                                   F.col("events").cast("long"))
+    """Athletes (name and gender) with medals in the largest number of distinct events, team entries excluded.
+
+    Distinct events are counted on natural keys; only the winners are then looked up in the keyed athlete
+    dimension for their ``athlete_id``.
+    """
+    src = OlympicSources.read(spark, root)
+    f = medal_rows(src).where(F.col("gender") != TEAM_EVENT)
+    per = f.groupBy("full_name", "gender").agg(
+        F.count_distinct("discipline", "event_title").cast("long").alias("events"))
+    best = top_n_with_ties(per, "events", 1)
+    ids = build_dim_athlete(src)
+    return best.join(ids, ["full_name", "gender"]).select("athlete_id", "full_name", "gender", "events")
 
 
 def medal_rollup(spark: SparkSession, root: str) -> DataFrame:
