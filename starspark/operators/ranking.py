@@ -46,3 +46,15 @@ def max_member(df: DataFrame, cell: Sequence[str], member: str, measure: str, ou
               .groupBy(*cell)
               .agg(F.min_by(best, F.struct((-F.col(measure)).alias("neg"), F.col(member).alias("k"))).alias("_ss_best")))
     return picked.select(*cell, F.col("_ss_best.k").alias(out_member), F.col("_ss_best.m").alias(out_measure))
+
+
+def total_and_top(cells: DataFrame, cell: Sequence[str], member: str, measure: str, total_name: str,
+                  top_name: str, top_measure_name: str) -> DataFrame:
+    """Per cell, in one aggregation: the measure's total and the member with the highest measure (ties to the
+    smallest member; NULL measures never win)."""
+    best = F.struct(F.col(measure).alias("m"), F.col(member).alias("k"))
+    order = F.struct((-F.col(measure)).alias("neg"), F.col(member).alias("k"))
+    out = cells.groupBy(*cell).agg(
+        F.sum(measure).alias(total_name),
+        F.min_by(F.when(F.col(measure).isNotNull(), best), F.when(F.col(measure).isNotNull(), order)).alias("_ss_b"))
+    return out.select(*cell, total_name, F.col("_ss_b.k").alias(top_name), F.col("_ss_b.m").alias(top_measure_name))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starspark.functions.scalars import EVENT_GENDER_TO_ATHLETE, TEAM_EVENT, map_values
 from starspark.operators.keys import lookup_table, surrogate_keys
 from starspark.operators.quality import DataQualityError, check_foreign_keys, fail_if_any, unmatched_values
-from starspark.operators.ranking import max_member, rank_desc, top_n_with_ties
+from starspark.operators.ranking import rank_desc, top_n_with_ties, total_and_top
 from starspark.session import reliable_checkpoint, table, table_path
 from starspark.sources.writers import load_replace
 
@@ -307,20 +307,18 @@ def top_country_by_discipline(spark: SparkSession, root: str) -> DataFrame:
     """Per discipline: medal total and the country with most medals (ties to the smallest name)."""
     f = medal_rows(OlympicSources.read(spark, root))
     cells = f.groupBy("discipline", "country_name").agg(F.count(F.lit(1)).alias("n"))
-    totals = cells.groupBy("discipline").agg(F.sum("n").cast("long").alias("medals"))
-    top = max_member(cells, ["discipline"], "country_name", "n", "top_country", "top_country_medals")
-    return totals.join(top, "discipline").select("discipline", "medals", "top_country",
-                                                 F.col("top_country_medals").cast("long"))
+    out = total_and_top(cells, ["discipline"], "country_name", "n", "medals", "top_country", "top_country_medals")
+    return out.select("discipline", F.col("medals").cast("long"), "top_country",
+                      F.col("top_country_medals").cast("long"))
 
 
 def top_discipline_by_region(spark: SparkSession, root: str) -> DataFrame:
     """Per region (NULL is a group): medal total and the discipline with most medals (ties to the smallest)."""
     f = medal_rows(OlympicSources.read(spark, root))
     cells = f.groupBy("region", "discipline").agg(F.count(F.lit(1)).alias("n"))
-    totals = cells.groupBy("region").agg(F.sum("n").cast("long").alias("medals"))
-    top = max_member(cells, ["region"], "discipline", "n", "top_discipline", "top_discipline_medals")
-    return totals.join(top, totals["region"].eqNullSafe(top["region"])).select(
-        totals["region"], "medals", "top_discipline", F.col("top_discipline_medals").cast("long"))
+    out = total_and_top(cells, ["region"], "discipline", "n", "medals", "top_discipline", "top_discipline_medals")
+    return out.select("region", F.col("medals").cast("long"), "top_discipline",
+                      F.col("top_discipline_medals").cast("long"))
 
 
 def country_ranking(spark: SparkSession, root: str, discipline: str = "Athletics") -> DataFrame:

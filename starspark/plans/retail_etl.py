@@ -181,3 +181,37 @@ def sales_order_ingest(spark: SparkSession, root: str) -> DataFrame:
             F.col("rows_quarantined").cast("long"),
             (F.col("distinct_rows") - F.col("rows_quarantined")).cast("long").alias("rows_written")))
     return out[0].unionByName(out[1])
+
+
+# Culture ids of the product descriptions and their language names.
+CULTURE_NAMES = {
+    "zh-cht": "Traditional Chinese",
+    "fr": "French",
+    "ar": "Arabic",
+    "he": "Hebrew",
+    "th": "Thai",
+    "en": "English",
+}
+
+
+def build_fact_product_description(products: DataFrame, model_culture: DataFrame, descriptions: DataFrame,
+                                   culture_names: dict[str, str] = CULTURE_NAMES) -> DataFrame:
+    """Product x (model, culture) bridge x description: one row per product and culture with the language name.
+
+    Culture ids are blank-padded, so they are stripped before the recode; an unmapped culture fails the load,
+    listing the ids.
+    """
+    from starspark.functions.scalars import map_values, strip_text
+    from starspark.operators.quality import DataQualityError
+
+    bridge = model_culture.select("productmodelid", "productdescriptionid",
+                                  strip_text("cultureid").alias("cultureid"))
+    joined = (products.select("productid", "productmodelid").join(bridge, "productmodelid")
+              .join(descriptions.select("productdescriptionid", "description"), "productdescriptionid"))
+    named = joined.select("productid", "cultureid", map_values("cultureid", culture_names).alias("culturename"),
+                          "description")
+    unmapped = named.where(F.col("culturename").isNull()).select("cultureid").distinct()
+    if not unmapped.isEmpty():
+        raise DataQualityError(f"unmapped culture ids: {[r.cultureid for r in unmapped.limit(20).collect()]}")
+    return named.select(F.col("productid").alias("productkey"), "culturename",
+                        F.col("description").alias("productdescription"))
