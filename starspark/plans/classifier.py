@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -11,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starspark.plans.retail import build_target_mail
-from starspark.session import table_path
+from starspark.session import reliable_checkpoint, table_path
+
+LOG = logging.getLogger(__name__)
 
 CATEGORICAL = ["gender", "commutedistance", "region"]
 NUMERIC = ["yearlyincome", "totalchildren", "numbercarsowned", "age"]
@@ -41,7 +45,8 @@ def _features(target: DataFrame) -> DataFrame:
 def train_bike_buyer(target: DataFrame, holdout_mod: int = 5) -> tuple[PipelineModel, float, DataFrame]:
     """Train on customers whose id modulo ``holdout_mod`` is not 0, report the area under the ROC curve on the
     rest, and return (model, held-out AUC, scored customers)."""
-    data = _features(target)
+    # Fitting runs many jobs (indexers, imputer, optimiser iterations); materialise the features once.
+    data = reliable_checkpoint(_features(target))
     train = data.where(F.col("customerid") % holdout_mod != 0)
     test = data.where(F.col("customerid") % holdout_mod == 0)
     model = bike_buyer_pipeline().fit(train)
@@ -57,6 +62,7 @@ def bike_buyer_model(spark: SparkSession, root: str) -> DataFrame:
     """Train the classifier, save it under the warehouse, log the held-out AUC, and score every customer."""
     model, auc, scored = train_bike_buyer(build_target_mail(spark, root))
     model.write().overwrite().save(table_path(spark, "models", "bike_buyer"))
-    spark.sparkContext.setLocalProperty("starspark.bike_buyer.auc", f"{auc:.4f}")
-    print(f"bike_buyer_model held-out AUC: {auc:.4f}")
+    spark.createDataFrame([("areaUnderROC", float(auc))], "metric string, value double").write.mode(
+        "overwrite").parquet(table_path(spark, "models", "bike_buyer_metrics"))
+    LOG.info("bike buyer model: held-out area under the ROC curve %.4f", auc)
     return scored

@@ -7,6 +7,7 @@ looks keys up on full natural keys so a lookup can never fan out.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -246,11 +247,15 @@ def build_warehouse(spark: SparkSession, src: OlympicSources, schema: str = "oly
     Every table is replaced, so a rerun (also after a stop part-way) yields the same tables. Fact keys are checked
     against the written dimensions before the fact is written.
     """
-    built = OlympicDims.build(src)
-    written = {}
-    for name, df in (("dimcountry", built.country), ("dimtime", built.time), ("dimathlete", built.athlete),
-                     ("dimevent", built.event), ("dimhost", built.host)):
-        written[name] = load_replace(df, table_path(spark, schema, name))
+    builders = {"dimcountry": build_dim_country, "dimtime": build_dim_time, "dimathlete": build_dim_athlete,
+                "dimevent": build_dim_event, "dimhost": build_dim_host}
+
+    def write(name: str) -> DataFrame:
+        return load_replace(builders[name](src), table_path(spark, schema, name))
+
+    # The dimensions are independent: their jobs are submitted together and share the cluster.
+    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+        written = dict(zip(builders, pool.map(write, builders)))
     dims = OlympicDims(written["dimcountry"], written["dimtime"], written["dimathlete"], written["dimevent"],
                        written["dimhost"])
     fact = reliable_checkpoint(build_fact_medal_wins(src, dims))
