@@ -136,9 +136,11 @@ def upsert_latest(updates: DataFrame, path: str, key: str, version: str) -> Data
 
 
 def people_current(spark: SparkSession, root: str) -> DataFrame:
-    """Latest version of each person, merged into the person table as an upsert."""
+    """Latest version of each person in ``root``; the versions are also merged into the person table (an upsert
+    that replaces a row only by a later version, so rerunning the same input changes nothing)."""
     people = table(spark, root, "people")
-    return upsert_latest(people, table_path(spark, "retail", "person"), "businessentityid", "modifieddate")
+    upsert_latest(people, table_path(spark, "retail", "person"), "businessentityid", "modifieddate")
+    return build_people_current(people)
 
 
 def sales_order_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -79,3 +79,18 @@ def write_csv(df: DataFrame, path: str, header: bool = True) -> DataFrame:
     """Export as comma-separated text with a header and no index column."""
     df.write.mode("overwrite").option("header", header).option("nullValue", "").csv(path)
     return df
+
+
+def append_with_keys(df: DataFrame, path: str, order: Sequence[str], key: str) -> DataFrame:
+    """Append rows to a keyed table, numbering them after the target's current largest key (gap-free within the
+    append, in ``order``). Assumes a single writer, as a database sequence would serialise writers."""
+    from starspark.operators.keys import surrogate_keys
+
+    spark = df.sparkSession
+    start = 1
+    if path_exists(spark, path):
+        current = spark.read.parquet(path).agg(F.max(key)).first()[0]
+        start = (current or 0) + 1
+    keyed = surrogate_keys(df, order, key, start=start)
+    keyed.write.mode("append" if start > 1 else "overwrite").parquet(path)
+    return spark.read.parquet(path)

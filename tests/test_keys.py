@@ -65,3 +65,14 @@ def test_line_numbers_window_is_partitioned(spark):
     out = {(r.o, r.d): r.n for r in line_numbers(df, ["o"], ["d"], "n").collect()}
     assert out == {(1, 3): 1, (1, 5): 2, (2, 9): 1}
     assert Window is not None
+
+
+def test_append_continues_the_sequence(spark, tmp_path):
+    from starspark.sources.writers import append_with_keys
+
+    path = str(tmp_path / "dim")
+    first = spark.createDataFrame([("b",), ("a",)], "name string")
+    append_with_keys(first, path, ["name"], "k")
+    more = spark.createDataFrame([("d",), ("c",)], "name string")
+    out = append_with_keys(more, path, ["name"], "k")
+    assert sorted((r.k, r.name) for r in out.collect()) == [(1, "a"), (2, "b"), (3, "c"), (4, "d")]
