@@ -28,8 +28,16 @@ def headers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def details(spark: SparkSession, root: str) -> DataFrame:
-    """One order line per ``salesorderdetailid``."""
-    return table(spark, root, "order_details").dropDuplicates(["salesorderdetailid"])
+    """One order line per ``salesorderdetailid``, hash-partitioned on ``salesorderid``.
+
+    Copies of a line share their order id, so de-duplicating on (order, line) within order partitions is exact, and
+    the one shuffle also serves the per-order line numbering and joins with the headers.
+    """
+    return dedupe_lines(table(spark, root, "order_details"))
+
+
+def dedupe_lines(lines: DataFrame) -> DataFrame:
+    return lines.repartition("salesorderid").dropDuplicates(["salesorderid", "salesorderdetailid"])
 
 
 def numbered_lines(lines: DataFrame) -> DataFrame:
@@ -37,8 +45,16 @@ def numbered_lines(lines: DataFrame) -> DataFrame:
     return line_numbers(lines, ["salesorderid"], ["salesorderdetailid"], "linenumber")
 
 
-def build_people_current(people: DataFrame) -> DataFrame:
-    """Latest row per person id by ``modifieddate`` (rows sharing the latest date are identical)."""
+def build_people_current(people: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Latest row per person id by ``modifieddate`` (rows sharing the latest date are identical).
+
+    ``columns`` keeps only the listed columns (plus the id): narrowing before the aggregate lets the scan skip the
+    large document columns a caller does not use.
+    """
+    if columns is not None:
+        keep = ["businessentityid"] + [c for c in columns if c != "businessentityid"]
+        people = people.select(*dict.fromkeys(keep + ["modifieddate"]))
+        return dedupe_keep(people, ["businessentityid"], ["modifieddate"], keep="last").select(*keep)
     return dedupe_keep(people, ["businessentityid"], ["modifieddate"], keep="last")
 
 
@@ -69,7 +85,7 @@ def build_mining_prep(spark: SparkSession, root: str, as_of: dt.date = AGE_AS_OF
     lines = numbered_lines(details(spark, root))
     products = table(spark, root, "products").where(F.col("category").isNotNull()).select(
         "productid", "category", F.coalesce("model_name", "name").alias("model"))
-    person = build_people_current(table(spark, root, "people")).select(
+    person = build_people_current(table(spark, root, "people"), ["territoryid", "demographics"]).select(
         F.col("businessentityid").alias("customerid"), "territoryid", "demographics")
     demo = person.select("customerid", "territoryid", demographics_fields("demographics").alias("d"))
     territory = territory_lookup(table(spark, root, "sales_staff")).select("territoryid", "territory_group")
@@ -113,7 +129,7 @@ def build_target_mail(spark: SparkSession, root: str) -> DataFrame:
     per_customer = prep.groupBy("customerid").agg(
         F.max(F.when(F.col("category") == "Bikes", 1).otherwise(0)).cast("int").alias("bikebuyer"),
         F.first("region").alias("region"), F.first("age").alias("age"))
-    person = build_people_current(table(spark, root, "people")).select(
+    person = build_people_current(table(spark, root, "people"), ["firstname", "lastname", "demographics"]).select(
         F.col("businessentityid").alias("customerid"), "firstname", "lastname",
         demographics_fields("demographics").alias("d"))
     return per_customer.join(person, "customerid", "left").select(
@@ -161,7 +177,7 @@ def quantity_by_gender_product(spark: SparkSession, root: str) -> DataFrame:
     """Units sold per customer, customer gender and product; unknown customers and products keep NULL names."""
     lines = sales_lines(spark, root)
     per = lines.groupBy("customerid", "productid").agg(F.sum("orderqty").cast("long").alias("quantity"))
-    person = build_people_current(table(spark, root, "people")).select(
+    person = build_people_current(table(spark, root, "people"), ["firstname", "lastname", "demographics"]).select(
         F.col("businessentityid").alias("customerid"), "firstname", "lastname",
         demographics_fields("demographics").getField("gender").alias("gender"))
     products = table(spark, root, "products").select("productid", F.col("name").alias("product_name"))
@@ -276,7 +292,9 @@ def individual_customers(spark: SparkSession, root: str) -> DataFrame:
     """Current individual (IN) persons who placed orders, with their names, territory and order count."""
     orders = table(spark, root, "order_headers").groupBy(F.col("customerid").alias("businessentityid")).agg(
         F.count_distinct("salesorderid").alias("orders"))
-    person = build_people_current(table(spark, root, "people")).where(F.col("persontype") == "IN")
+    person = build_people_current(table(spark, root, "people"), [
+        "persontype", "title", "firstname", "middlename", "lastname", "emailpromotion", "territoryid"]).where(
+        F.col("persontype") == "IN")
     return person.join(orders, "businessentityid").select(
         "businessentityid", "title", "firstname", "middlename", "lastname", "emailpromotion", "territoryid",
         F.col("orders").cast("long"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starspark.functions.scalars import date_key, order_number, threshold_flag
 from starspark.operators.keys import lookup_table, surrogate_keys
 from starspark.operators.quality import check_foreign_keys, fail_if_any
-from starspark.plans.retail import build_people_current, dim_sales_territory_frame, numbered_lines
+from starspark.plans.retail import build_people_current, dedupe_lines, dim_sales_territory_frame, numbered_lines
 from starspark.session import reliable_checkpoint, table, table_path
 from starspark.sources.writers import load_incremental, load_replace, path_exists, write_csv
 
@@ -79,7 +79,7 @@ def dim_sales_territory(spark: SparkSession, root: str) -> DataFrame:
 
 def build_fact_sales_reason(headers: DataFrame, details: DataFrame, reasons: DataFrame) -> DataFrame:
     """One row per (order line, reason given for its order), for orders with a header."""
-    lines = numbered_lines(details.select("salesorderid", "salesorderdetailid").distinct())
+    lines = numbered_lines(dedupe_lines(details.select("salesorderid", "salesorderdetailid")))
     lines = lines.join(headers.select("salesorderid").distinct(), "salesorderid", "left_semi")
     r = reasons.select("salesorderid", "salesreasonid").distinct()
     return lines.join(r, "salesorderid").select(
@@ -98,7 +98,7 @@ def fact_sales_reason(spark: SparkSession, root: str) -> DataFrame:
 
 def build_fact_order_enrichment(headers: DataFrame, details: DataFrame, high_value: int = 8000) -> DataFrame:
     """Each distinct order line with its order's mean discount, processing time and a high-value flag."""
-    lines = numbered_lines(details.dropDuplicates(["salesorderdetailid"]))
+    lines = numbered_lines(dedupe_lines(details))
     avg_disc = lines.groupBy("salesorderid").agg(F.avg("unitpricediscount").cast("double").alias("average_discount"))
     h = headers.dropDuplicates(["salesorderid"]).select(
         "salesorderid", (F.col("shipdate") - F.col("orderdate")).alias("order_processing_duration"),
