@@ -20,7 +20,8 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str, hea
     return (spark.read.schema(schema)
             .option("header", header).option("sep", sep).option("encoding", encoding)
             .option("quote", '"').option("escape", '"').option("multiLine", False)
-            .option("enforceSchema", True).option("mode", "FAILFAST" if strict else "PERMISSIVE")
+            .option("enforceSchema", True).option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False).option("mode", "FAILFAST" if strict else "PERMISSIVE")
             .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
             .csv(path))
 
@@ -41,6 +42,7 @@ def read_csv_inferred(spark: SparkSession, path: str, names: Sequence[str] | Non
 def write_delimited(df: DataFrame, path: str, header: bool, sep: str = ",") -> None:
     """Write delimited text that ``read_csv_typed`` reads back value for value (NULL as an empty field)."""
     (df.write.mode("overwrite").option("header", header).option("sep", sep).option("quote", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("escape", '"').option("nullValue", "").option("emptyValue", '""')
      .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path))
 

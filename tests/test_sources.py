@@ -13,6 +13,7 @@ ROWS = [
     (2, "", None, None),
     (3, None, decimal.Decimal("-0.0001"), dt.datetime(2014, 6, 30)),
     (4, "Zoë d'Arc\tcafé", decimal.Decimal("123456789.1234"), dt.datetime(2011, 5, 31, 23, 59, 59)),
+    (5, "  padded name  ", decimal.Decimal("0.0000"), None),
 ]
 
 
