@@ -17,16 +17,23 @@ from starspark.session import table_path, warehouse_dir
 from starspark.sources.writers import path_exists
 
 
+# Layout version of the stream state and targets; bumped when a job's stateful plan changes, because a checkpoint
+# cannot be resumed by a different plan.
+STATE_VERSION = "v2"
+
+
+def _tag(source: str) -> str:
+    return f"{STATE_VERSION}-{hashlib.sha1(source.encode()).hexdigest()[:10]}"
+
+
 def stream_checkpoint(spark: SparkSession, name: str, source: str) -> str:
     """A stable checkpoint folder per (job, source): under ``spark.checkpoint.dir`` when set, else the warehouse."""
     root = spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse_dir(spark)}/_checkpoints"
-    tag = hashlib.sha1(source.encode()).hexdigest()[:10]
-    return f"{root.rstrip('/')}/streams/{name}-{tag}"
+    return f"{root.rstrip('/')}/streams/{name}-{_tag(source)}"
 
 
 def _target(spark: SparkSession, name: str, source: str) -> str:
-    tag = hashlib.sha1(source.encode()).hexdigest()[:10]
-    return table_path(spark, "streams", f"{name}-{tag}")
+    return table_path(spark, "streams", f"{name}-{_tag(source)}")
 
 
 def read_stream(spark: SparkSession, source: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -45,24 +52,23 @@ def _run(query_builder, checkpoint: str) -> None:
 
 
 def order_lines_stream_load(spark: SparkSession, source: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """Append streamed order lines to the line table, only keys not already in it; returns the table.
+    """Append streamed order lines to the line table, each ``salesorderdetailid`` once; returns the table.
 
-    Each micro-batch is reduced to one row per ``salesorderdetailid`` and anti-joined with the target before the
-    append, so a replayed batch or a restart after a partial run appends nothing twice.
+    The stream keeps the keys it has loaded in its state store, so a batch emits only keys never seen before and
+    the target is never re-read. Each batch's rows are written to their own ``batch_id`` folder with overwrite, so
+    a batch replayed after a failure rewrites the same rows instead of adding them again.
     """
     target = _target(spark, "order_lines", source)
     columns = [f.name for f in schema.fields]
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["salesorderdetailid"])
-        if path_exists(spark, target):
-            existing = spark.read.parquet(target).select("salesorderdetailid")
-            fresh = fresh.join(existing, "salesorderdetailid", "left_anti")
-        fresh.select(*columns).write.mode("append").parquet(target)
+        batch.select(*columns).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
-    stream = read_stream(spark, source, schema, files_per_batch)
+    stream = read_stream(spark, source, schema, files_per_batch).dropDuplicates(["salesorderdetailid"])
     _run(stream.writeStream.foreachBatch(load_batch), stream_checkpoint(spark, "order_lines", source))
-    return spark.read.parquet(target)
+    if not path_exists(spark, target):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(target).select(*columns)
 
 
 def _write_state(target: str):
