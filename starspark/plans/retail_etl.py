@@ -89,8 +89,8 @@ def build_fact_sales_reason(headers: DataFrame, details: DataFrame, reasons: Dat
 
 def fact_sales_reason(spark: SparkSession, root: str) -> DataFrame:
     """Build the reason fact and append only rows not yet in the target; a second run appends nothing."""
-    fact = build_fact_sales_reason(table(spark, root, "order_headers"), table(spark, root, "order_details"),
-                                   table(spark, root, "order_reasons"))
+    fact = reliable_checkpoint(build_fact_sales_reason(
+        table(spark, root, "order_headers"), table(spark, root, "order_details"), table(spark, root, "order_reasons")))
     load_incremental(fact, table_path(spark, "retail", "factsalesreason"),
                      ["salesordernumber", "salesorderlinenumber", "salesreasonkey"])
     return fact
@@ -112,7 +112,8 @@ def build_fact_order_enrichment(headers: DataFrame, details: DataFrame, high_val
 
 def fact_order_enrichment(spark: SparkSession, root: str) -> DataFrame:
     """Build the enriched line fact and append only lines not yet in the target."""
-    fact = build_fact_order_enrichment(table(spark, root, "order_headers"), table(spark, root, "order_details"))
+    fact = reliable_checkpoint(build_fact_order_enrichment(table(spark, root, "order_headers"),
+                                                           table(spark, root, "order_details")))
     load_incremental(fact, table_path(spark, "retail", "factorderenrichment"),
                      ["salesordernumber", "salesorderlinenumber"])
     return fact
