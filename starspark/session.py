@@ -23,6 +23,8 @@ def build_session(master: str | None = None, app_name: str = "starspark", shuffl
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Checkpoint files of finished jobs are removed once nothing references them.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Stream state (de-duplication keys, running aggregates) lives in RocksDB, off the JVM heap.
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
