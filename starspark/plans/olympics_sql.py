@@ -99,3 +99,11 @@ SELECT 'gender', event_gender, count(*) FROM medal_results
 WHERE event_gender NOT IN ('Men', 'Women', 'Mixed') GROUP BY 2"""
 
 MEDAL_TALLY_SQL = "SELECT country_name, medal_type, count(*) AS medals FROM medal_results GROUP BY 1, 2"
+
+OLYMPICS_WAREHOUSE_BUILD_SQL = f"""
+SELECT 'dimcountry' AS table_name, count(*) AS row_count FROM ({DIM_COUNTRY_SQL})
+UNION ALL SELECT 'dimtime', count(*) FROM ({DIM_TIME_SQL})
+UNION ALL SELECT 'dimathlete', count(*) FROM ({DIM_ATHLETE_SQL})
+UNION ALL SELECT 'dimevent', count(*) FROM ({DIM_EVENT_SQL})
+UNION ALL SELECT 'dimhost', count(*) FROM ({DIM_HOST_SQL})
+UNION ALL SELECT 'factmedalwins', count(*) FROM ({FACT_MEDAL_WINS_SQL})"""

@@ -349,3 +349,76 @@ ORACLES = {
     "order_lines_stream_load": ORDER_LINES_STREAM_LOAD_SQL,
     "approx_frequent_models": APPROX_FREQUENT_MODELS_SQL,
 }
+
+REQUIRED_FIELDS_CHECK_SQL = """
+SELECT 'order_headers' AS table_name, c AS column_name, n AS null_count, l AS too_long FROM (
+  SELECT 'orderdate' AS c, count(*) FILTER (WHERE orderdate IS NULL) AS n, 0 AS l FROM order_headers
+  UNION ALL SELECT 'duedate', count(*) FILTER (WHERE duedate IS NULL), 0 FROM order_headers
+  UNION ALL SELECT 'status', count(*) FILTER (WHERE status IS NULL), 0 FROM order_headers
+  UNION ALL SELECT 'customerid', count(*) FILTER (WHERE customerid IS NULL), 0 FROM order_headers
+  UNION ALL SELECT 'subtotal', count(*) FILTER (WHERE subtotal IS NULL), 0 FROM order_headers
+  UNION ALL SELECT 'taxamt', count(*) FILTER (WHERE taxamt IS NULL), 0 FROM order_headers
+  UNION ALL SELECT 'freight', count(*) FILTER (WHERE freight IS NULL), 0 FROM order_headers
+  UNION ALL SELECT 'totaldue', count(*) FILTER (WHERE totaldue IS NULL), 0 FROM order_headers
+  UNION ALL SELECT 'purchaseordernumber', 0, count(*) FILTER (WHERE length(purchaseordernumber) > 25) FROM order_headers
+  UNION ALL SELECT 'accountnumber', 0, count(*) FILTER (WHERE length(accountnumber) > 15) FROM order_headers)
+UNION ALL SELECT 'order_details', c, n, l FROM (
+  SELECT 'orderqty' AS c, count(*) FILTER (WHERE orderqty IS NULL) AS n, 0 AS l FROM order_details
+  UNION ALL SELECT 'productid', count(*) FILTER (WHERE productid IS NULL), 0 FROM order_details
+  UNION ALL SELECT 'unitprice', count(*) FILTER (WHERE unitprice IS NULL), 0 FROM order_details
+  UNION ALL SELECT 'unitpricediscount', count(*) FILTER (WHERE unitpricediscount IS NULL), 0 FROM order_details
+  UNION ALL SELECT 'carriertrackingnumber', 0, count(*) FILTER (WHERE length(carriertrackingnumber) > 25)
+  FROM order_details)
+UNION ALL SELECT 'people', c, n, l FROM (
+  SELECT 'persontype' AS c, count(*) FILTER (WHERE persontype IS NULL) AS n, 0 AS l FROM people
+  UNION ALL SELECT 'firstname', count(*) FILTER (WHERE firstname IS NULL),
+                   count(*) FILTER (WHERE length(firstname) > 50) FROM people
+  UNION ALL SELECT 'lastname', count(*) FILTER (WHERE lastname IS NULL),
+                   count(*) FILTER (WHERE length(lastname) > 50) FROM people
+  UNION ALL SELECT 'title', 0, count(*) FILTER (WHERE length(title) > 8) FROM people
+  UNION ALL SELECT 'middlename', 0, count(*) FILTER (WHERE length(middlename) > 50) FROM people)"""
+
+DIM_DEPARTMENT_GROUP_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY territory_group) AS INTEGER) AS departmentgroupkey,
+       CAST(NULL AS INTEGER) AS parentdepartmentgroupkey, territory_group AS departmentgroupname
+FROM (SELECT DISTINCT territory_group FROM sales_staff WHERE territory_group IS NOT NULL)"""
+
+_TRAITS = f"WITH t AS ({TARGET_MAIL_SQL}) "
+
+CUSTOMER_TRAIT_BASKETS_SQL = _TRAITS + """
+SELECT customerid, list_sort(list_filter([
+  'gender=' || gender, 'region=' || region, 'commutedistance=' || commutedistance,
+  'numbercarsowned=' || CAST(numbercarsowned AS VARCHAR), 'totalchildren=' || CAST(totalchildren AS VARCHAR),
+  'bikebuyer=' || CAST(bikebuyer AS VARCHAR)], lambda x: x IS NOT NULL)) AS items
+FROM t"""
+
+INCOME_BAND_BASKETS_SQL = _TRAITS + """
+SELECT customerid, list_sort(list_filter([
+  'gender=' || gender, 'region=' || region, 'commutedistance=' || commutedistance,
+  'numbercarsowned=' || CAST(numbercarsowned AS VARCHAR), 'totalchildren=' || CAST(totalchildren AS VARCHAR),
+  'bikebuyer=' || CAST(bikebuyer AS VARCHAR),
+  'incomegroup=' || CASE WHEN yearlyincome < 40000 THEN 'Low' WHEN yearlyincome > 60000 THEN 'High'
+                         ELSE 'Moderate' END,
+  'ageband=' || CAST(CAST(floor(age / 10) * 10 AS INTEGER) AS VARCHAR)], lambda x: x IS NOT NULL)) AS items
+FROM t"""
+
+FREQUENT_ITEMS_SQL = f"""
+WITH b AS ({CUSTOMER_TRAIT_BASKETS_SQL}), i AS (SELECT unnest(items) AS item FROM b)
+SELECT item, count(*) AS basket_count, count(*) / (SELECT count(*) FROM b) AS support
+FROM i GROUP BY item HAVING count(*) >= 0.2 * (SELECT count(*) FROM b)"""
+
+QUANTITY_BY_GENDER_PRODUCT_SQL = f"""
+WITH {_DEMO}, {_LINES}
+SELECT l.customerid, demo.firstname, demo.lastname, demo.gender, l.productid, p.name AS product_name,
+       sum(l.orderqty) AS quantity
+FROM l LEFT JOIN demo ON demo.businessentityid = l.customerid LEFT JOIN products p USING (productid)
+GROUP BY ALL"""
+
+ORACLES.update({
+    "required_fields_check": REQUIRED_FIELDS_CHECK_SQL,
+    "dim_department_group": DIM_DEPARTMENT_GROUP_SQL,
+    "customer_trait_baskets": CUSTOMER_TRAIT_BASKETS_SQL,
+    "income_band_baskets": INCOME_BAND_BASKETS_SQL,
+    "frequent_items": FREQUENT_ITEMS_SQL,
+    "quantity_by_gender_product": QUANTITY_BY_GENDER_PRODUCT_SQL,
+})
