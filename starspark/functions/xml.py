@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starspark.functions.scalars import try_cast, empty_to_null, strip_markup, xml_date
+from starspark.functions.scalars import try_cast, xml_date
 
 XML_OPTIONS = {"ignoreNamespace": "true", "ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE"}
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starspark.functions.scalars import EVENT_GENDER_TO_ATHLETE, TEAM_EVENT, map_values
 from starspark.operators.keys import lookup_table, surrogate_keys
-from starspark.operators.quality import DataQualityError, check_foreign_keys, fail_if_any, unmatched_values
+from starspark.operators.quality import check_foreign_keys, fail_if_any, unmatched_values
 from starspark.operators.ranking import rank_desc, top_n_with_ties, total_and_top
 from starspark.session import reliable_checkpoint, table, table_path
 from starspark.sources.writers import load_replace
@@ -415,5 +415,3 @@ def approx_distinct_athletes_by_country(spark: SparkSession, root: str, rsd: flo
     return medals.groupBy("country_name").agg(
         F.approx_count_distinct("athlete_full_name", rsd).cast("long").alias("athletes"))
 
-
-__all__ = [name for name in dir() if not name.startswith("_")] + ["DataQualityError"]

@@ -422,3 +422,34 @@ ORACLES.update({
     "frequent_items": FREQUENT_ITEMS_SQL,
     "quantity_by_gender_product": QUANTITY_BY_GENDER_PRODUCT_SQL,
 })
+
+
+def _survey_field(element: str, cast: str | None = None) -> str:
+    ok = f"demographics LIKE '%</IndividualSurvey>' AND demographics LIKE '%<{element}>%'"
+    text = f"regexp_extract(demographics, '<{element}>([^<]*)</{element}>', 1)"
+    if cast == "date":
+        text = f"TRY_CAST(left({text}, 10) AS DATE)"
+    elif cast == "flag":
+        text = f"CASE {text} WHEN '1' THEN true WHEN '0' THEN false END"
+    elif cast:
+        text = f"TRY_CAST({text} AS {cast})"
+    return f"CASE WHEN {ok} THEN {text} END"
+
+
+PERSON_DEMOGRAPHICS_SQL = f"""
+SELECT businessentityid,
+       {_survey_field('TotalPurchaseYTD', 'DECIMAL(19,4)')} AS totalpurchaseytd,
+       {_survey_field('DateFirstPurchase', 'date')} AS datefirstpurchase,
+       {_survey_field('BirthDate', 'date')} AS birthdate,
+       {_survey_field('MaritalStatus')} AS maritalstatus,
+       {_survey_field('YearlyIncome', 'INTEGER')} AS yearlyincome,
+       {_survey_field('Gender')} AS gender,
+       {_survey_field('TotalChildren', 'INTEGER')} AS totalchildren,
+       {_survey_field('NumberChildrenAtHome', 'INTEGER')} AS numberchildrenathome,
+       {_survey_field('Education')} AS education,
+       {_survey_field('Occupation')} AS occupation,
+       {_survey_field('HomeOwnerFlag', 'flag')} AS homeownerflag,
+       {_survey_field('NumberCarsOwned', 'INTEGER')} AS numbercarsowned
+FROM ({PEOPLE_CURRENT_SQL}) WHERE demographics IS NOT NULL"""
+
+ORACLES["person_demographics"] = PERSON_DEMOGRAPHICS_SQL
