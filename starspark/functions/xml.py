@@ -84,3 +84,12 @@ def demographics_fields(c: str | Column) -> Column:
         try_cast(d["NumberCarsOwned"], "int").alias("numbercarsowned"),
         d["CommuteDistance"].alias("commutedistance"),
     )
+
+
+def explode_in_step(df, keep: list[str], arrays: dict[str, Column]):
+    """One row per position of several parallel arrays (for example the repeated values of several paths), the
+    arrays zipped by position; a shorter array gives NULL at the positions it lacks, so values never shift."""
+    zipped = F.arrays_zip(*[arr.alias(name) for name, arr in arrays.items()])
+    out = df.select(*keep, F.posexplode_outer(zipped).alias("position", "_ss_z"))
+    return out.select(*keep, (F.col("position") + 1).alias("position"),
+                      *[F.col(f"_ss_z.{name}").alias(name) for name in arrays])

@@ -62,3 +62,12 @@ def test_contact_first_elements(spark):
     out = df.select(first(parse_xml("d", CONTACT_SCHEMA)["telephoneNumber"]).alias("t")).collect()
     assert out[0].t.number == "1" and out[0].t.SpecialInstructions == " call "
     assert out[1].t is None
+
+
+def test_explode_in_step_keeps_positions(spark):
+    from starspark.functions.xml import explode_in_step
+
+    df = spark.createDataFrame([(1, ["a", "b"], [10]), (2, None, None)], "id int, x array<string>, y array<int>")
+    out = sorted(tuple(r) for r in explode_in_step(df, ["id"], {"x": F.col("x"), "y": F.col("y")}).collect()
+                 if r.position is not None)
+    assert out == [(1, 1, "a", 10), (1, 2, "b", None)]
