@@ -24,7 +24,8 @@ NUMERIC = ["yearlyincome", "totalchildren", "numbercarsowned", "age"]
 def bike_buyer_pipeline(seed: int = 42) -> Pipeline:
     """Index and one-hot encode the categorical traits (NULL as its own level), impute numeric traits with their
     median, and fit a regularised logistic regression."""
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL],
+                            handleInvalid="keep", stringOrderType="alphabetAsc")
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL],
                             handleInvalid="keep")
     imputer = Imputer(inputCols=[f"{c}_d" for c in NUMERIC], outputCols=[f"{c}_f" for c in NUMERIC], strategy="median")
@@ -33,7 +34,7 @@ def bike_buyer_pipeline(seed: int = 42) -> Pipeline:
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01,
                             standardization=True)
     del seed
-    return Pipeline(stages=[*indexers, encoder, imputer, assembler, lr])
+    return Pipeline(stages=[indexer, encoder, imputer, assembler, lr])
 
 
 def _features(target: DataFrame) -> DataFrame:
