@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the Olympic queries return, over the source tables as views.
+"""DuckDB statements of what the Olympic queries return, over the source tables as views.
 
 Tests compare each query with its statement. The statements spell out the lookups directly, independent of how the
 Spark jobs compute them.

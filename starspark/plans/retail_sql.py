@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the retail queries return, over the source tables as views.
+"""DuckDB statements of what the retail queries return, over the source tables as views.
 
 XML fields are read with regular expressions here, independently of the Spark XML parser the jobs use; a survey
 document that is cut short (no closing root tag) counts as malformed and yields no fields.

@@ -1,4 +1,4 @@
-"""Queries without a reference statement, checked against exact counts or a plain-Python reading of the data."""
+"""Queries without a DuckDB statement, checked against exact counts or a plain-Python reading of the data."""
 
 import xml.etree.ElementTree as ET
 from itertools import combinations

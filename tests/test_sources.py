@@ -7,6 +7,7 @@ import os
 from starspark.sources.files import read_csv_typed, split_rejects, write_delimited
 from starspark.sources.legacy import ingest_legacy_export
 
+# Rows made up for the test: quotes, separators, accents, tabs, padding, NULLs.
 SCHEMA = "id int, name string, amount decimal(19,4), ts timestamp_ntz"
 ROWS = [
     (1, 'He said "hi", then left', decimal.Decimal("1.5000"), dt.datetime(2012, 1, 2, 3, 4, 5)),
