@@ -29,9 +29,10 @@ def surrogate_keys(df: DataFrame, order: Sequence[str | Column], key: str, start
     (ties make the numbering arbitrary among them).
     """
     sort = sort_columns(order)
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
+    # Without an explicit count, adaptive execution sizes the range partitions (coalescing keeps them contiguous
+    # and in order, so positions stay global).
+    ranged = (df.repartitionByRange(num_partitions, *sort) if num_partitions else df.repartitionByRange(*sort))
+    ranged = ranged.sortWithinPartitions(*sort)
     located = ranged.select(
         "*",
         F.spark_partition_id().alias(_PID),

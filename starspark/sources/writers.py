@@ -70,8 +70,8 @@ def write_sorted(df: DataFrame, path: str, order: Sequence[str], num_partitions:
     in order."""
     spark = df.sparkSession
     sort = sort_columns(order)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    df.repartitionByRange(n, *sort).sortWithinPartitions(*sort).write.mode("overwrite").parquet(path)
+    ranged = df.repartitionByRange(num_partitions, *sort) if num_partitions else df.repartitionByRange(*sort)
+    ranged.sortWithinPartitions(*sort).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
