@@ -453,3 +453,64 @@ SELECT businessentityid,
 FROM ({PEOPLE_CURRENT_SQL}) WHERE demographics IS NOT NULL"""
 
 ORACLES["person_demographics"] = PERSON_DEMOGRAPHICS_SQL
+
+
+def _first_block(doc: str, element: str) -> str:
+    """Inner text of the first element with this local name (any namespace prefix), NULL when absent."""
+    pattern = f"<(?:[A-Za-z0-9_]+:)?{element}>(.*?)</(?:[A-Za-z0-9_]+:)?{element}>"
+    return f"CASE WHEN regexp_matches({doc}, '{pattern}') THEN regexp_extract({doc}, '{pattern}', 1) END"
+
+
+def _child_text(block: str, element: str, trim: bool = False) -> str:
+    pattern = f"<(?:[A-Za-z0-9_]+:)?{element}>([^<]*)</(?:[A-Za-z0-9_]+:)?{element}>"
+    text = f"regexp_extract({block}, '{pattern}', 1)"
+    if trim:
+        text = f"regexp_replace({text}, '^\\s+|\\s+$', '', 'g')"
+    return f"CASE WHEN regexp_matches({block}, '{pattern}') THEN {text} END"
+
+
+ADDITIONAL_CONTACT_INFO_SQL = f"""
+WITH p AS ({PEOPLE_CURRENT_SQL}),
+b AS (SELECT *, {_first_block('additionalcontactinfo', 'telephoneNumber')} AS tel,
+             {_first_block('additionalcontactinfo', 'homePostalAddress')} AS addr,
+             {_first_block('additionalcontactinfo', 'eMail')} AS mail FROM p)
+SELECT businessentityid, firstname, middlename, lastname,
+       {_child_text('tel', 'number')} AS telephonenumber,
+       {_child_text('tel', 'SpecialInstructions', trim=True)} AS telephonespecialinstructions,
+       {_child_text('addr', 'Street')} AS street, {_child_text('addr', 'City')} AS city,
+       {_child_text('addr', 'StateProvince')} AS stateprovince, {_child_text('addr', 'PostalCode')} AS postalcode,
+       {_child_text('addr', 'CountryRegion')} AS countryregion,
+       {_child_text('addr', 'SpecialInstructions')} AS homeaddressspecialinstructions,
+       {_child_text('mail', 'eMailAddress')} AS emailaddress,
+       {_child_text('mail', 'SpecialInstructions', trim=True)} AS emailspecialinstructions,
+       modifieddate
+FROM b"""
+
+ORACLES["additional_contact_info"] = ADDITIONAL_CONTACT_INFO_SQL
+
+
+def _nz(expr: str) -> str:
+    return f"nullif({expr}, '')"
+
+
+CANDIDATE_PROFILE_SQL = f"""
+WITH p AS (SELECT businessentityid, resume FROM ({PEOPLE_CURRENT_SQL}) WHERE resume IS NOT NULL),
+b AS (SELECT *, {_first_block('resume', 'Name')} AS nm, {_first_block('resume', 'Address')} AS ad FROM p),
+c AS (SELECT *, {_first_block('ad', 'Location')} AS loc FROM b)
+SELECT businessentityid,
+       {_nz(_child_text('nm', 'Name\\.Prefix'))} AS name_prefix,
+       {_nz(_child_text('nm', 'Name\\.First'))} AS name_first,
+       {_nz(_child_text('nm', 'Name\\.Middle'))} AS name_middle,
+       {_nz(_child_text('nm', 'Name\\.Last'))} AS name_last,
+       {_nz(_child_text('nm', 'Name\\.Suffix'))} AS name_suffix,
+       {_nz(_child_text('resume', 'Skills'))} AS skills,
+       {_nz(_child_text('ad', 'Addr\\.Type'))} AS addr_type,
+       {_nz(_child_text('loc', 'Loc\\.CountryRegion'))} AS addr_loc_countryregion,
+       {_nz(_child_text('loc', 'Loc\\.State'))} AS addr_loc_state,
+       {_nz(_child_text('loc', 'Loc\\.City'))} AS addr_loc_city,
+       {_nz(_child_text('ad', 'Addr\\.PostalCode'))} AS addr_postalcode,
+       {_nz(_child_text('resume', 'EMail'))} AS email,
+       {_nz(_child_text('resume', 'WebSite'))} AS website
+FROM c"""
+
+ORACLES["candidate_profile"] = CANDIDATE_PROFILE_SQL
