@@ -514,3 +514,53 @@ SELECT businessentityid,
 FROM c"""
 
 ORACLES["candidate_profile"] = CANDIDATE_PROFILE_SQL
+
+
+def _blocks(doc: str, element: str) -> str:
+    return f"regexp_extract_all({doc}, '<(?:[A-Za-z0-9_]+:)?{element}>(.*?)</(?:[A-Za-z0-9_]+:)?{element}>', 1)"
+
+
+def _date(expr: str) -> str:
+    return f"TRY_CAST(left(nullif({expr}, ''), 10) AS DATE)"
+
+
+CANDIDATE_EMPLOYMENT_SQL = f"""
+WITH p AS (SELECT businessentityid, resume FROM ({PEOPLE_CURRENT_SQL}) WHERE resume IS NOT NULL),
+e AS (SELECT businessentityid, unnest({_blocks('resume', 'Employment')}) AS blk,
+             generate_subscripts({_blocks('resume', 'Employment')}, 1) AS position FROM p),
+l AS (SELECT *, {_first_block('blk', 'Location')} AS loc FROM e)
+SELECT businessentityid, CAST(position AS INTEGER) AS position,
+       {_date(_child_text('blk', 'Emp\\.StartDate'))} AS emp_startdate,
+       {_date(_child_text('blk', 'Emp\\.EndDate'))} AS emp_enddate,
+       {_child_text('blk', 'Emp\\.OrgName')} AS emp_orgname,
+       {_child_text('blk', 'Emp\\.JobTitle')} AS emp_jobtitle,
+       {_child_text('blk', 'Emp\\.Responsibility')} AS emp_responsibility,
+       {_child_text('blk', 'Emp\\.FunctionCategory')} AS emp_functioncategory,
+       {_child_text('blk', 'Emp\\.IndustryCategory')} AS emp_industrycategory,
+       {_child_text('loc', 'Loc\\.CountryRegion')} AS emp_loc_countryregion,
+       {_child_text('loc', 'Loc\\.State')} AS emp_loc_state,
+       {_child_text('loc', 'Loc\\.City')} AS emp_loc_city
+FROM l"""
+
+CANDIDATE_EDUCATION_SQL = f"""
+WITH p AS (SELECT businessentityid, resume FROM ({PEOPLE_CURRENT_SQL}) WHERE resume IS NOT NULL),
+e AS (SELECT businessentityid, unnest({_blocks('resume', 'Education')}) AS blk,
+             generate_subscripts({_blocks('resume', 'Education')}, 1) AS position FROM p),
+l AS (SELECT *, {_first_block('blk', 'Location')} AS loc FROM e)
+SELECT businessentityid, CAST(position AS INTEGER) AS position,
+       {_nz(_child_text('blk', 'Edu\\.Level'))} AS edu_level,
+       {_date(_child_text('blk', 'Edu\\.StartDate'))} AS edu_startdate,
+       {_date(_child_text('blk', 'Edu\\.EndDate'))} AS edu_enddate,
+       {_nz(_child_text('blk', 'Edu\\.Degree'))} AS edu_degree,
+       {_nz(_child_text('blk', 'Edu\\.Major'))} AS edu_major,
+       {_nz(_child_text('blk', 'Edu\\.Minor'))} AS edu_minor,
+       {_nz(_child_text('blk', 'Edu\\.GPA'))} AS edu_gpa,
+       {_nz(_child_text('blk', 'Edu\\.GPAScale'))} AS edu_gpascale,
+       {_nz(_child_text('blk', 'Edu\\.School'))} AS edu_school,
+       {_nz(_child_text('loc', 'Loc\\.CountryRegion'))} AS edu_loc_countryregion,
+       {_nz(_child_text('loc', 'Loc\\.State'))} AS edu_loc_state,
+       {_nz(_child_text('loc', 'Loc\\.City'))} AS edu_loc_city
+FROM l"""
+
+ORACLES["candidate_employment"] = CANDIDATE_EMPLOYMENT_SQL
+ORACLES["candidate_education"] = CANDIDATE_EDUCATION_SQL
