@@ -564,3 +564,46 @@ FROM l"""
 
 ORACLES["candidate_employment"] = CANDIDATE_EMPLOYMENT_SQL
 ORACLES["candidate_education"] = CANDIDATE_EDUCATION_SQL
+
+
+PRODUCT_CATALOG_SQL = f"""
+WITH m AS (SELECT productmodelid, model_name, min(catalogdescription) AS doc FROM products
+           WHERE catalogdescription IS NOT NULL GROUP BY 1, 2),
+b AS (SELECT *, {_first_block('doc', 'Summary')} AS summ, {_first_block('doc', 'Manufacturer')} AS man,
+             {_first_block('doc', 'Warranty')} AS war, {_first_block('doc', 'Maintenance')} AS mai,
+             {_first_block('doc', 'Picture')} AS pic, {_first_block('doc', 'Specifications')} AS spec FROM m)
+SELECT productmodelid, model_name, regexp_replace(summ, '<[^>]*>', '', 'g') AS summary,
+       {_child_text('man', 'Name')} AS manufacturer_name, {_child_text('man', 'Copyright')} AS copyright,
+       {_child_text('man', 'ProductURL')} AS producturl, {_child_text('war', 'WarrantyPeriod')} AS warrantyperiod,
+       {_child_text('war', 'Description')} AS warrantydescription, {_child_text('mai', 'NoOfYears')} AS noofyears,
+       {_child_text('mai', 'Description')} AS maintenancedescription, {_child_text('pic', 'Angle')} AS pictureangle,
+       {_child_text('pic', 'Size')} AS picturesize, {_child_text('pic', 'ProductPhotoID')} AS productphotoid,
+       {_child_text('spec', 'Material')} AS material, {_child_text('spec', 'Color')} AS color,
+       {_child_text('spec', 'RiderExperience')} AS riderexperience, {_child_text('spec', 'Style')} AS style
+FROM b"""
+
+
+def _attribute(tag: str, name: str, cast: str) -> str:
+    return f"TRY_CAST(regexp_extract({tag}, '{name}=\"([^\"]*)\"', 1) AS {cast})"
+
+
+PRODUCT_INSTRUCTIONS_SQL = f"""
+WITH m AS (SELECT productmodelid, model_name, min(instructions) AS doc FROM products
+           WHERE instructions IS NOT NULL GROUP BY 1, 2),
+l AS (SELECT productmodelid, model_name, regexp_extract(doc, '^(?:<[?][^>]*>)?<[^>]+>([^<]*)', 1) AS instructions,
+             unnest(regexp_extract_all(doc, '(<(?:[A-Za-z0-9_]+:)?Location[ >].*?</(?:[A-Za-z0-9_]+:)?Location>)', 1))
+               AS loc FROM m),
+t AS (SELECT *, regexp_extract(loc, '^<[^>]*>', 0) AS tag, regexp_extract(loc, '^<[^>]*>([^<]*)', 1) AS location_text,
+             regexp_extract_all(loc, '<(?:[A-Za-z0-9_]+:)?step>(.*?)</(?:[A-Za-z0-9_]+:)?step>', 1) AS steps FROM l),
+s AS (SELECT *, unnest(steps) AS step, generate_subscripts(steps, 1) AS step_position FROM t)
+SELECT productmodelid, model_name, nullif(instructions, '') AS instructions,
+       {_attribute('tag', 'LocationID', 'INTEGER')} AS locationid,
+       {_attribute('tag', 'SetupHours', 'DECIMAL(9,4)')} AS setuphours,
+       {_attribute('tag', 'MachineHours', 'DECIMAL(9,4)')} AS machinehours,
+       {_attribute('tag', 'LaborHours', 'DECIMAL(9,4)')} AS laborhours,
+       {_attribute('tag', 'LotSize', 'INTEGER')} AS lotsize,
+       nullif(location_text, '') AS location_text, CAST(step_position AS INTEGER) AS step_position, step
+FROM s"""
+
+ORACLES["product_catalog"] = PRODUCT_CATALOG_SQL
+ORACLES["product_instructions"] = PRODUCT_INSTRUCTIONS_SQL
