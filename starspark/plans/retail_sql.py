@@ -607,3 +607,18 @@ FROM s"""
 
 ORACLES["product_catalog"] = PRODUCT_CATALOG_SQL
 ORACLES["product_instructions"] = PRODUCT_INSTRUCTIONS_SQL
+
+
+MODEL_PAIR_RULES_SQL = f"""
+WITH b AS ({ORDER_BASKETS_SQL}),
+n AS (SELECT count(*) AS n FROM b),
+i AS (SELECT ordernumber, unnest(items) AS item FROM b),
+single AS (SELECT item, count(*) AS c FROM i GROUP BY 1),
+pair AS (SELECT x.item AS antecedent, y.item AS consequent, count(*) AS c
+         FROM i x JOIN i y ON x.ordernumber = y.ordernumber AND x.item <> y.item GROUP BY 1, 2)
+SELECT p.antecedent, p.consequent, p.c / n.n AS support, p.c / a.c AS confidence,
+       (p.c / a.c) / (c.c / n.n) AS lift
+FROM pair p CROSS JOIN n JOIN single a ON a.item = p.antecedent JOIN single c ON c.item = p.consequent
+WHERE p.c >= 0.01 * n.n"""
+
+ORACLES["model_pair_rules"] = MODEL_PAIR_RULES_SQL
