@@ -622,3 +622,33 @@ FROM pair p CROSS JOIN n JOIN single a ON a.item = p.antecedent JOIN single c ON
 WHERE p.c >= 0.01 * n.n"""
 
 ORACLES["model_pair_rules"] = MODEL_PAIR_RULES_SQL
+
+
+FREQUENT_ITEMSETS_SQL = f"""
+WITH b AS ({CUSTOMER_TRAIT_BASKETS_SQL}),
+n AS (SELECT count(*) AS n FROM b),
+m AS (SELECT items, unnest(range(1, CAST(pow(2, len(items)) AS BIGINT))) AS mask FROM b),
+s AS (SELECT list_filter(items, lambda x, i: ((mask >> (i - 1)) & 1) = 1) AS itemset FROM m)
+SELECT itemset, CAST(len(itemset) AS INTEGER) AS size, count(*) / (SELECT n FROM n) AS support
+FROM s GROUP BY itemset HAVING count(*) >= 0.2 * (SELECT n FROM n)"""
+
+FREQUENT_PAIRS_SQL = f"SELECT * FROM ({FREQUENT_ITEMSETS_SQL}) WHERE size = 2 AND support >= 0.3"
+
+_RULES = f"""
+WITH f AS ({FREQUENT_ITEMSETS_SQL}),
+m AS (SELECT itemset, support, unnest(range(1, CAST(pow(2, size) AS BIGINT) - 1)) AS mask FROM f WHERE size >= 2),
+r AS (SELECT list_filter(itemset, lambda x, i: ((mask >> (i - 1)) & 1) = 1) AS antecedent,
+             list_filter(itemset, lambda x, i: ((mask >> (i - 1)) & 1) = 0) AS consequent, support FROM m)
+SELECT r.antecedent, r.consequent, r.support, r.support / a.support AS confidence,
+       r.support / a.support / c.support AS lift
+FROM r JOIN f a ON a.itemset = r.antecedent JOIN f c ON c.itemset = r.consequent"""
+
+RULES_BY_CONFIDENCE_SQL = f"SELECT * FROM ({_RULES}) WHERE confidence >= 0.5"
+RULES_BY_LIFT_SQL = f"SELECT * FROM ({_RULES}) WHERE lift >= 1"
+
+ORACLES.update({
+    "frequent_itemsets": FREQUENT_ITEMSETS_SQL,
+    "frequent_pairs": FREQUENT_PAIRS_SQL,
+    "rules_by_confidence": RULES_BY_CONFIDENCE_SQL,
+    "rules_by_lift": RULES_BY_LIFT_SQL,
+})
