@@ -107,3 +107,17 @@ UNION ALL SELECT 'dimathlete', count(*) FROM ({DIM_ATHLETE_SQL})
 UNION ALL SELECT 'dimevent', count(*) FROM ({DIM_EVENT_SQL})
 UNION ALL SELECT 'dimhost', count(*) FROM ({DIM_HOST_SQL})
 UNION ALL SELECT 'factmedalwins', count(*) FROM ({FACT_MEDAL_WINS_SQL})"""
+
+OLYMPICS_STAGE_SOURCES_SQL = """
+SELECT 'medal_results' AS table_name,
+       count(*) FILTER (WHERE discipline_title IS NOT NULL AND slug_game IS NOT NULL) AS rows_loaded,
+       count(*) FILTER (WHERE discipline_title IS NULL OR slug_game IS NULL) AS rows_rejected FROM medal_results
+UNION ALL SELECT 'games_hosts', count(*) FILTER (WHERE game_slug IS NOT NULL),
+       count(*) FILTER (WHERE game_slug IS NULL) FROM games_hosts
+UNION ALL SELECT 'country_continents', count(*) FILTER (WHERE country_name IS NOT NULL AND country_name <> ''),
+       count(*) FILTER (WHERE country_name IS NULL OR country_name = '') FROM country_continents
+UNION ALL SELECT 'country_indicators',
+       count(*) FILTER (WHERE time IS NOT NULL AND country_name IS NOT NULL AND country_name <> ''),
+       count(*) FILTER (WHERE time IS NULL OR country_name IS NULL OR country_name = '') FROM country_indicators
+UNION ALL SELECT 'life_expectancy', count(*) FILTER (WHERE entity IS NOT NULL AND entity <> '' AND year IS NOT NULL),
+       count(*) FILTER (WHERE entity IS NULL OR entity = '' OR year IS NULL) FROM life_expectancy"""
