@@ -652,3 +652,26 @@ ORACLES.update({
     "rules_by_confidence": RULES_BY_CONFIDENCE_SQL,
     "rules_by_lift": RULES_BY_LIFT_SQL,
 })
+
+
+APRIORI_LEVELS_SQL = f"""
+WITH f AS ({FREQUENT_ITEMSETS_SQL}),
+b AS ({CUSTOMER_TRAIT_BASKETS_SQL}),
+items AS (SELECT count(DISTINCT item) AS n FROM (SELECT unnest(items) AS item FROM b)),
+u AS (SELECT DISTINCT list_sort(list_distinct(list_concat(a.itemset, c.itemset))) AS itemset, a.size + 1 AS level
+      FROM f a JOIN f c ON a.size = c.size AND a.itemset <> c.itemset),
+joined AS (SELECT * FROM u WHERE len(itemset) = level),
+subs AS (SELECT itemset, level, list_filter(itemset, lambda x, i: i <> j) AS sub
+         FROM (SELECT itemset, level, unnest(range(1, level + 1)) AS j FROM joined)),
+pruned AS (SELECT s.itemset, s.level FROM subs s JOIN f ON f.itemset = s.sub
+           GROUP BY s.itemset, s.level HAVING count(*) = s.level),
+levels AS (SELECT unnest(range(1, coalesce((SELECT max(size) FROM f), 0) + 2)) AS level)
+SELECT CAST(l.level AS INTEGER) AS level,
+       CASE WHEN l.level = 1 THEN (SELECT n FROM items)
+            ELSE (SELECT count(*) FROM joined WHERE joined.level = l.level) END AS joined,
+       CASE WHEN l.level = 1 THEN (SELECT n FROM items)
+            ELSE (SELECT count(*) FROM pruned WHERE pruned.level = l.level) END AS pruned,
+       (SELECT count(*) FROM f WHERE f.size = l.level) AS frequent
+FROM levels l"""
+
+ORACLES["apriori_levels"] = APRIORI_LEVELS_SQL
