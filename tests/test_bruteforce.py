@@ -142,3 +142,25 @@ def test_trait_itemsets_and_rules_match_brute_force(spark):
     levels = {r.level: r.frequent for r in basket_mining.apriori_levels(spark, root).collect()}
     for k, cnt in levels.items():
         assert cnt == sum(1 for s in support if len(s) == k)
+
+
+def test_one_hot_columns_mark_basket_membership(spark):
+    if not DATA_DIR:
+        pytest.skip("TEST_DATA_DIR is not set")
+    root = f"{DATA_DIR}/sf0.001"
+    baskets = {r.customerid: set(r.items) for r in basket_mining.customer_trait_baskets(spark, root).collect()}
+    hot = basket_mining.one_hot_baskets(spark, root)
+    vocab = hot.columns[1:]
+    assert vocab == sorted(set().union(*baskets.values()))
+    for r in hot.collect():
+        assert {c for c in vocab if r[c]} == baskets[r.customerid]
+
+
+def test_table_profile_counts(spark, root):
+    from starspark.plans import checks
+
+    got = {(r.table_name, r.column_name): (r.row_count, r.null_count) for r in checks.table_profile(spark, root).collect()}
+    people = table(spark, root, "people")
+    n = people.count()
+    for c in people.columns:
+        assert got[("people", c)] == (n, people.where(F.col(c).isNull()).count())
