@@ -675,3 +675,26 @@ SELECT CAST(l.level AS INTEGER) AS level,
 FROM levels l"""
 
 ORACLES["apriori_levels"] = APRIORI_LEVELS_SQL
+
+
+_LEVEL = "(01[01]{2}1|100[01]{2}1|101[01]{3}1)"
+
+STAFF_ORG_PATHS_SQL = f"""
+WITH n AS (
+  SELECT 'staff' AS source, CAST(businessentityid AS BIGINT) AS businessentityid, organizationnode FROM sales_staff
+  UNION ALL
+  SELECT 'people', businessentityid, organizationnode FROM ({PEOPLE_CURRENT_SQL}) WHERE persontype = 'EM'),
+b AS (SELECT *, rtrim(list_aggregate(list_transform(string_split(coalesce(organizationnode, ''), ''),
+             lambda h: lpad(bin(('0x' || h)::INTEGER), 4, '0')), 'string_agg', ''), '0') AS bits FROM n),
+t AS (SELECT *, CASE WHEN bits = '' THEN [] WHEN regexp_full_match(bits, '{_LEVEL}*') THEN
+             list_transform(regexp_extract_all(bits, '{_LEVEL}', 1), lambda k:
+               CASE WHEN starts_with(k, '01') THEN ('0b' || substr(k, 3, 2))::INTEGER
+                    WHEN starts_with(k, '100') THEN 4 + ('0b' || substr(k, 4, 2))::INTEGER
+                    ELSE 8 + ('0b' || substr(k, 4, 3))::INTEGER END) END AS levels FROM b)
+SELECT source, businessentityid, organizationnode,
+       CASE WHEN levels IS NOT NULL THEN '/' || coalesce(list_aggregate(list_transform(levels, lambda v: v || '/'),
+                                                                       'string_agg', ''), '') END AS orgpath,
+       CAST(len(levels) AS INTEGER) AS orglevel
+FROM t"""
+
+ORACLES["staff_org_paths"] = STAFF_ORG_PATHS_SQL
