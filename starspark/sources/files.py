@@ -63,23 +63,23 @@ def split_rejects(df: DataFrame, required: Sequence[str], empty_is_null: Sequenc
 def stage_tables(spark: SparkSession, inputs: Mapping[str, str], schemas: Mapping[str, StructType],
                  required: Mapping[str, Sequence[str]], target_root: str, header: bool = True, sep: str = ",",
                  empty_is_null: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
-    """Load each delimited input by its declared schema, quarantine rows missing required fields with their table
-    name, write the typed tables, and return per table the rows loaded and rejected."""
+    """Load each delimited input by its declared schema, quarantine rows missing required fields under their table
+    name (``_quarantine/table_name=<name>``), write the typed tables, and return per table the rows loaded and
+    rejected. The tables are independent, so their jobs are submitted together."""
+    from concurrent.futures import ThreadPoolExecutor
+
     empty_is_null = dict(empty_is_null or {})
-    out = None
-    quarantine_path = f"{target_root}/_quarantine"
-    first = True
-    for name, path in inputs.items():
-        typed = read_csv_typed(spark, path, schemas[name], header=header, sep=sep)
+
+    def stage(name: str) -> tuple[str, int, int]:
+        typed = read_csv_typed(spark, inputs[name], schemas[name], header=header, sep=sep)
         kept, rejected = split_rejects(typed, required.get(name, ()), empty_is_null.get(name, ()))
         kept.write.mode("overwrite").parquet(f"{target_root}/{name}")
-        (rejected.select(F.lit(name).alias("table_name"), F.to_json(F.struct(*rejected.columns)).alias("row"))
-         .write.mode("overwrite" if first else "append").parquet(quarantine_path))
-        first = False
-        loaded = spark.read.parquet(f"{target_root}/{name}")
-        counts = loaded.agg(F.count(F.lit(1)).alias("rows_loaded")).select(
-            F.lit(name).alias("table_name"), "rows_loaded",
-            spark.read.parquet(quarantine_path).where(F.col("table_name") == name)
-            .agg(F.count(F.lit(1))).scalar().alias("rows_rejected"))
-        out = counts if out is None else out.unionByName(counts)
-    return out
+        rejected.select(F.to_json(F.struct(*rejected.columns)).alias("row")).write.mode("overwrite").parquet(
+            f"{target_root}/_quarantine/table_name={name}")
+        loaded = spark.read.parquet(f"{target_root}/{name}").count()
+        rejects = spark.read.parquet(f"{target_root}/_quarantine/table_name={name}").count()
+        return name, loaded, rejects
+
+    with ThreadPoolExecutor(max_workers=max(1, len(inputs))) as pool:
+        counts = list(pool.map(stage, inputs))
+    return spark.createDataFrame(counts, "table_name string, rows_loaded bigint, rows_rejected bigint")
