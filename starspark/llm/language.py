@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -55,6 +56,19 @@ class LanguageModel:
     def scores(self, texts: list[str | None]) -> np.ndarray:
         return scaled(presence(texts)) @ self.landmarks.T @ self.weights
 
+    def predict(self, column: pa.Array) -> tuple[list[str], np.ndarray]:
+        """The likeliest language of each text and its score; ``und`` and 0 for a text that is NULL or has no letter."""
+        languages, best = [], []
+        for start in range(0, len(column), ROWS):
+            texts = column.slice(start, ROWS).to_pylist()
+            scores = self.scores(texts) if self.languages else np.full((len(texts), 1), 0.0)
+            names = self.languages or [UNKNOWN]
+            for text, row in zip(texts, scores):
+                known = bool(text and LETTER.search(text))
+                languages.append(names[int(row.argmax())] if known else UNKNOWN)
+                best.append(float(np.clip(row.max(), 0, 1)) if known else 0.0)
+        return languages, np.array(best, np.float64)
+
 
 def fit(features: np.ndarray, labels: list[str]) -> LanguageModel:
     languages = sorted(set(labels))
@@ -101,24 +115,29 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = np.array([*shared.value.languages, UNKNOWN])
         for batch in batches:
-            for start in range(0, len(batch), ROWS):
-                part = batch.slice(start, ROWS)
-                texts = part["text"].to_pylist()
-                scores = np.c_[shared.value.scores(texts), np.zeros(len(texts))]
-                scores[[not t or not LETTER.search(t) for t in texts], :-1] = -1
-                best = np.where(scores[:, :-1].max(axis=1, initial=-1) == -1, len(names) - 1,
-                                np.argmax(np.c_[scores[:, :-1], np.full(len(texts), -1)], axis=1))
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(names[best].tolist(), pa.string()),
-                     pa.array(np.clip(scores[np.arange(len(texts)), best], 0, 1).astype(float))],
-                    ["doc_id", "lang_pred", "score"])
+            languages, scores = shared.value.predict(batch["text"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(languages, pa.string()), pa.array(scores)],
+                                             ["doc_id", "lang_pred", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         predict, "doc_id long, lang_pred string, score double")
 
 
+def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs`` without the texts whose language is ``und``; a NULL ``lang`` becomes the predicted one."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            languages = pa.array(shared.value.predict(batch["text"])[0], pa.string())
+            at, columns = batch.schema.get_field_index("lang"), batch.columns
+            columns[at] = pc.coalesce(columns[at], languages.cast(columns[at].type))
+            yield pa.RecordBatch.from_arrays(columns, schema=batch.schema).filter(pc.not_equal(languages, UNKNOWN))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def held_out(doc_id: Column) -> Column:
     """One document in five is kept from learning, so that accuracy can be measured on it."""
     return F.crc32(doc_id.cast("string")) % 5 == 0

@@ -111,8 +111,9 @@ def ids_by_frequency(encoded: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in unpacked(batch["ids"]):
-                seen = np.bincount(ids, minlength=len(total))
+            for start in range(0, len(batch), 500):
+                seen = np.bincount(np.concatenate(list(unpacked(batch["ids"][start:start + 500]))),
+                                   minlength=len(total))
                 seen[:len(total)] += total
                 total = seen
         at = np.flatnonzero(total)
@@ -139,8 +140,8 @@ def unpack_ranks(controls: np.ndarray, data: np.ndarray, n: int) -> np.ndarray:
     return np.ascontiguousarray(words).view(np.uint32).ravel() & MASKS[lengths]
 
 
-def write_block(out, doc_ids: list[int], documents: list[np.ndarray]) -> None:
-    controls, data = pack_ranks(np.concatenate(documents))
+def write_block(out, doc_ids: list[int], documents: list[np.ndarray], rank_of: np.ndarray) -> None:
+    controls, data = pack_ranks(rank_of[np.concatenate(documents)])
     counts = np.array([len(d) for d in documents], np.int64)
     for part in (np.array([len(doc_ids), counts.sum(), len(data)], np.int64), np.array(doc_ids, np.int64), counts,
                  controls, data):
@@ -181,14 +182,14 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
                 if out is None:
                     out, first = store.open_output_stream(f"{base}/{name}", compression=None), doc_id
                 doc_ids.append(doc_id)
-                documents.append(ranks.value[tokens])
+                documents.append(tokens)
                 size += len(tokens)
                 if size >= BLOCK_TOKENS:
-                    write_block(out, doc_ids, documents)
+                    write_block(out, doc_ids, documents, ranks.value)
                     total, doc_ids, documents, size = total + size, [], [], 0
         if out is not None:
             if documents:
-                write_block(out, doc_ids, documents)
+                write_block(out, doc_ids, documents, ranks.value)
             out.close()
             yield pa.RecordBatch.from_pylist([{"path": f"{folder}/{name}", "first_id": first, "tokens": total + size}])
 
