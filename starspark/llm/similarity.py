@@ -3,7 +3,8 @@
 The shingle domain is divided into parts. Two similar sets differ in few shingles, hence in few parts, and agree on the
 others; each part's content is a signature, and a set needs only as many signatures as parts that may differ, and one
 more. The rarest are taken, so that passages which many documents share bring nobody together. Sets of like size
-(a band) use the same number of parts. Documents that share a signature are compared by their whole sets.
+(a band) use the same number of parts. Documents that share a signature are compared by a small sketch, which rules
+out most pairs without fault, and then by their whole sets.
 
 Groups of near copies are linked first, each document with one other; after that only pairs between different groups
 are compared, so large groups need few comparisons and no link between groups is lost.
@@ -33,8 +34,12 @@ PARTS = 0.6
 #: Shingles are counted by hash in this many counters; the counts only order the signatures.
 COUNTERS = 1 << 15
 #: Rounds in which every document is compared with one of another group, before all remaining pairs are.
-ROUNDS = 2
+ROUNDS = 3
+#: Up to this many documents are fetched by a broadcast list of their ids (16 bytes each), more by a shuffle.
+BROADCAST_ROWS = 1_000_000
 SLICE_BYTES = 1 << 20
+#: Longs of a sketch; each bit tells whether an odd number of shingles falls to it.
+SKETCH = ("s0", "s1", "s2", "s3")
 
 BLANKS = np.isin(np.arange(256), list(b"\t\n\x0b\x0c\r "))
 BYTE_VALUES = np.random.default_rng(5).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -109,31 +114,47 @@ def set_key(shingles: np.ndarray) -> int | None:
     return int.from_bytes(digest, "little", signed=True) if len(shingles) else None
 
 
+def sketch(shingles: np.ndarray, bits: int = 64 * len(SKETCH)) -> np.ndarray:
+    """Sketches of two sets differ in no more bits than the sets differ in shingles."""
+    places = (shingles >> np.uint64(7)).astype(np.int64) & (bits - 1)
+    return np.packbits(np.bincount(places, minlength=bits) & 1, bitorder="little").view(np.int64)
+
+
+def wide_sketch(shingles: np.ndarray) -> np.ndarray:
+    """A sketch of one to two bits for each shingle, which tells large sets apart too."""
+    return sketch(shingles, max(64, 1 << max(0, len(shingles) - 1).bit_length()))
+
+
 def texts_of(batch: pa.RecordBatch) -> list[bytes]:
     return [t or b"" for t in batch["text"].cast(pa.binary()).to_pylist()]
 
 
 def read_sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """``doc_id, n_shingles, node`` of all documents, where equal sets are one node, and the shingle counters."""
+    """``doc_id, n_shingles, node`` and sketch of all documents, and the shingle counters. Equal sets are one node."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader, counts = ShingleReader(), np.zeros(COUNTERS, np.int64)
-        names = ["doc_id", "n_shingles", "node", "counter"]
+        names = ["doc_id", "n_shingles", "node", "counter", *SKETCH, "wide"]
         for batch in batches:
-            sizes, keys = [], []
+            sizes, keys, sketches, wide = [], [], [], []
             for shingles in reader.sets(texts_of(batch)):
                 sizes.append(len(shingles))
                 keys.append(set_key(shingles))
-                counts += np.bincount(counter(shingles), minlength=COUNTERS) if len(shingles) > 2000 else 0
-                if 0 < len(shingles) <= 2000:
-                    np.add.at(counts, counter(shingles), 1)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
-                                              pa.nulls(len(batch), pa.int64())], names)
+                sketches.append(sketch(shingles))
+                wide.append(wide_sketch(shingles))
+                np.add.at(counts, counter(shingles), 1)
+            columns = np.array(sketches, np.int64).reshape(-1, len(SKETCH)).T
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
+                 pa.nulls(len(batch), pa.int64()), *map(pa.array, np.ascontiguousarray(columns)),
+                 pa.array(wide, pa.list_(pa.int64()))], names)
         seen = np.flatnonzero(counts)
         none = pa.nulls(len(seen), pa.int64())
-        yield pa.RecordBatch.from_arrays([none, pa.array(counts[seen]), none, pa.array(seen)], names)
+        yield pa.RecordBatch.from_arrays([none, pa.array(counts[seen]), none, pa.array(seen), *[none] * len(SKETCH),
+                                          pa.nulls(len(seen), pa.list_(pa.int64()))], names)
 
     rows = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        read, "doc_id long, n_shingles long, node long, counter long"), "shingle-sets")
+        read, ", ".join(f"{c} long" for c in ("doc_id", "n_shingles", "node", "counter", *SKETCH))
+        + ", wide array<long>"), "shingle-sets")
     counts = np.zeros(COUNTERS, np.int64)
     for r in rows.where("counter is not null").groupBy("counter").agg(F.sum("n_shingles").alias("n")).collect():
         counts[r.counter] = r.n
@@ -173,29 +194,31 @@ def signatures(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.concatenate(found) if size else np.zeros(0, np.uint64)
 
 
-def shared_signatures(docs: DataFrame, counts: np.ndarray) -> DataFrame:
-    """``signature, node, size`` for every signature that two different sets have."""
+def shared_signatures(docs: DataFrame, sets: DataFrame, counts: np.ndarray) -> DataFrame:
+    """``signature, node``, with the node's size and sketch, for every signature that two different sets have."""
     counters = docs.sparkSession.sparkContext.broadcast(counts)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = ShingleReader()
         for batch in batches:
             for start in range(0, len(batch), 1000):
-                signed, nodes, sizes = [np.zeros(0, np.uint64)], [], []
+                signed, nodes = [np.zeros(0, np.uint64)], []
                 for shingles in reader.sets(texts_of(batch.slice(start, 1000))):
                     if len(shingles):
                         signed.append(signatures(shingles, counters.value))
                         nodes.append(set_key(shingles))
-                        sizes.append(len(shingles))
-                n = [len(s) for s in signed[1:]]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(signed).view(np.int64)), pa.array(np.repeat(np.array(nodes, np.int64), n)),
-                     pa.array(np.repeat(np.array(sizes, np.int32), n))], ["signature", "node", "size"])
+                    [pa.array(np.concatenate(signed).view(np.int64)),
+                     pa.array(np.repeat(np.array(nodes, np.int64), [len(s) for s in signed[1:]]))],
+                    ["signature", "node"])
 
     group = Window.partitionBy("signature")
-    return stored(docs.select("text").mapInArrow(sign, "signature long, node long, size int")
-                  .withColumns({"_least": F.min("node").over(group), "_most": F.max("node").over(group)})
-                  .where("_least < _most").drop("_least", "_most").distinct(), "signatures")
+    shared = (docs.select("text").mapInArrow(sign, "signature long, node long")
+              .withColumns({"_least": F.min("node").over(group), "_most": F.max("node").over(group)})
+              .where("_least < _most").select("signature", "node").distinct())
+    nodes = sets.where("node is not null").groupBy("node").agg(
+        F.first("n_shingles").alias("size"), *(F.first(c).alias(c) for c in SKETCH))
+    return stored(shared.join(nodes, "node"), "signatures")
 
 
 def sets_of(docs: DataFrame, sets: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -212,9 +235,12 @@ def sets_of(docs: DataFrame, sets: DataFrame, nodes: DataFrame) -> DataFrame:
                                                             pa.array(np.concatenate(found).view(np.int64)))],
                     ["node", "shingles"])
 
-    wanted = sets.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    wanted = stored(sets.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")),
+                    "wanted")
+    if wanted.count() <= BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
     return stored(docs.select("doc_id", "text").join(wanted, "doc_id").select("node", "text")
-                  .mapInArrow(read, "node long, shingles array<long>").dropDuplicates(["node"]), "sets")
+                  .mapInArrow(read, "node long, shingles array<long>"), "sets")
 
 
 def similar(a: Column, b: Column) -> Column:
@@ -222,34 +248,58 @@ def similar(a: Column, b: Column) -> Column:
     return 100 * common >= SIMILARITY * (F.size(a) + F.size(b) - common)
 
 
-def verified(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
-    """The ``pairs`` (``a, b``) whose sets are similar."""
+def verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs`` (``a, b``) of nodes whose sets are similar. Whole sets are read only where wide sketches allow it."""
+    wide = sets.where("node is not null").dropDuplicates(["node"])
+    first, second = (wide.select(F.col("node").alias(c), F.col("n_shingles").alias(f"_n{c}"),
+                                 F.col("wide").alias(f"_{c}")) for c in "ab")
+    pairs = stored(pairs.join(first, "a").join(second, "b").where(
+        (100 + SIMILARITY) * differing_bits(F.col("_a"), F.col("_b"))
+        <= (100 - SIMILARITY) * (F.col("_na") + F.col("_nb"))).select("a", "b"), "pairs")
+    shingles = sets_of(docs, sets, pairs.select(F.explode(F.array("a", "b")).alias("node")))
     first = shingles.select(F.col("node").alias("a"), F.col("shingles").alias("_a"))
     second = shingles.select(F.col("node").alias("b"), F.col("shingles").alias("_b"))
-    return pairs.join(first, "a").join(second, "b").where(similar(F.col("_a"), F.col("_b"))).select("a", "b")
+    return stored(pairs.join(first, "a").join(second, "b").where(similar(F.col("_a"), F.col("_b"))).select("a", "b"),
+                  "similar")
+
+
+def differing_bits(a: Column, b: Column) -> Column:
+    """Of two wide sketches; the longer one, if any, is first folded to the length of the other."""
+    def folded(x: Column, to: Column) -> Column:
+        half = F.size(x) / 2
+        return F.when(F.size(x) > F.size(to), F.zip_with(
+            F.slice(x, F.lit(1), half.cast("int")), F.slice(x, half.cast("int") + 1, half.cast("int")),
+            lambda p, q: p.bitwiseXOR(q))).otherwise(x)
+
+    return F.aggregate(F.zip_with(folded(a, b), folded(b, a), lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0),
+                       lambda total, n: total + n)
 
 
-def like_sizes(a: str, b: str) -> Column:
-    return 100 * F.least(a, b) >= SIMILARITY * F.greatest(a, b)
+def may_be_similar(other: str) -> Column:
+    """Whether size and sketch leave it open that the node is similar to that of the columns prefixed ``other``."""
+    size, size_2 = F.col("size"), F.col(f"{other}size")
+    bits = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"{other}{c}"))) for c in SKETCH), F.lit(0))
+    return ((100 * F.least(size, size_2) >= SIMILARITY * F.greatest(size, size_2))
+            & ((100 + SIMILARITY) * bits <= (100 - SIMILARITY) * (size + size_2)))
 
 
 def one_partner_each(grouped: DataFrame) -> DataFrame:
     """For every node the node of another group that it shares most signatures with, among the ends of each list."""
     ends = Window.partitionBy("signature")
-    place = F.struct("component", "node", "size")
+    place = F.struct("component", "node", "size", *SKETCH)
     other = F.when(F.col("_low.component") != F.col("component"), F.col("_low")).otherwise(F.col("_high"))
     return (grouped.withColumns({"_low": F.min(place).over(ends), "_high": F.max(place).over(ends)})
             .withColumn("_other", other)
-            .where((F.col("_other.component") != F.col("component")) & like_sizes("size", "_other.size"))
+            .where((F.col("_other.component") != F.col("component")) & may_be_similar("_other."))
             .groupBy(F.col("node").alias("a"), F.col("_other.node").alias("b")).agg(F.count("*").alias("n"))
             .groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b")))
 
 
 def remaining_pairs(grouped: DataFrame) -> DataFrame:
-    """All pairs of nodes of different groups that share a signature."""
-    other = grouped.select("signature", *(F.col(c).alias(f"_{c}") for c in ("node", "size", "component")))
-    return (grouped.join(other, "signature")
-            .where((F.col("component") < F.col("_component")) & like_sizes("size", "_size"))
+    """All pairs of nodes of different groups that share a signature and may be similar."""
+    other = grouped.select("signature", *(F.col(c).alias(f"_{c}") for c in ("node", "component", "size", *SKETCH)))
+    return (grouped.join(other, (grouped["signature"] == other["signature"])
+                         & (F.col("component") < F.col("_component")) & may_be_similar("_"))
             .select(F.col("node").alias("a"), F.col("_node").alias("b")).distinct())
 
 
@@ -259,14 +309,13 @@ def with_components(docs: DataFrame) -> DataFrame:
     A text of fewer than five words is one shingle. NULL and empty texts, and texts of blanks, are linked with nothing.
     """
     sets, counts = read_sets(docs)
-    shared = shared_signatures(docs, counts)
-    shingles = sets_of(docs, sets, shared.select("node"))
+    shared = shared_signatures(docs, sets, counts)
     links, names = None, None
     for step in range(ROUNDS + 1):
         grouped = shared.withColumn("component", F.col("node")) if names is None else shared.join(
             names, "node", "left").withColumn("component", F.coalesce("component", "node"))
         pairs = remaining_pairs(grouped) if step == ROUNDS else one_partner_each(grouped)
-        found = stored(verified(pairs, shingles), "similar")
+        found = verified(pairs, docs, sets)
         links = found if links is None else links.unionByName(found)
         names = connected_components(links)
     placed = sets.join(names, "node", "left").withColumn("component", F.coalesce("component", "node"))
