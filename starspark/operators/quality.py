@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starspark.session import scratch_path
+
 
 class DataQualityError(ValueError):
     """Raised when a check that is meant to stop a load finds violations."""
@@ -52,7 +54,8 @@ def check_unique(df: DataFrame, table_name: str, keys: Sequence[str], separator:
     not_null = F.lit(True)
     for k in keys:
         not_null = not_null & F.col(k).isNotNull()
-    row_id = F.xxhash64(*[F.col(c) for c in df.columns])
+    # A hash skips NULLs, so which columns are NULL is hashed too.
+    row_id = F.xxhash64(*[F.col(c) for c in df.columns], *[F.col(c).isNull() for c in df.columns])
     per_row = (df.where(not_null)
                .groupBy(*keys, row_id.alias("_ss_row"))
                .agg(F.count(F.lit(1)).alias("_ss_n")))
@@ -91,12 +94,18 @@ def unmatched_values(df: DataFrame, column: str, allowed: DataFrame | Sequence[s
     return missing.select(F.lit(mapping).alias("mapping"), F.col("value").cast("string"), F.col("rows").cast("long"))
 
 
-def fail_if_any(df: DataFrame, what: str, limit: int = 20) -> DataFrame:
-    """Raise ``DataQualityError`` listing up to ``limit`` rows when ``df`` is not empty; otherwise return it."""
-    if not df.isEmpty():
-        sample = [r.asDict() for r in df.limit(limit).collect()]
-        raise DataQualityError(f"{what}: {sample}")
-    return df
+def fail_if_any(df: DataFrame, what: str, shown: int = 20) -> DataFrame:
+    """Raise ``DataQualityError`` when ``df`` is not empty; otherwise return it.
+
+    All rows are written to a table that the error names, with their number and the first ``shown`` of them.
+    """
+    if df.isEmpty():
+        return df
+    path = scratch_path(df.sparkSession, "failed-check")
+    df.write.parquet(path)
+    listed = df.sparkSession.read.parquet(path)
+    raise DataQualityError(f"{what}: {listed.count()} rows, all listed in {path}: "
+                           f"{[r.asDict() for r in listed.limit(shown).collect()]}")
 
 
 def profile_table(df: DataFrame, table_name: str) -> DataFrame:

@@ -409,7 +409,7 @@ def medal_scoped_distinct(spark: SparkSession, root: str) -> DataFrame:
                                              F.count(F.lit(1)).cast("long").alias("countries"))
 
 
-def approx_distinct_athletes_by_country(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_athletes_by_country(spark: SparkSession, root: str, rsd: float = 0.0025) -> DataFrame:
     """HyperLogLog++ estimate of distinct athlete names per reported country, combined map-side per task."""
     medals = table(spark, root, "medal_results")
     return medals.groupBy("country_name").agg(

@@ -7,6 +7,8 @@ Source tables: ``order_headers``, ``order_details``, ``order_reasons``, ``people
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -210,7 +212,7 @@ def margin_what_if(spark: SparkSession, root: str, category: str = "Components",
     lines = sales_lines(spark, root)
     products = table(spark, root, "products")
     cheaper = products.where(F.col("category") == category).withColumn(
-        "standardcost", (F.col("standardcost") * F.lit(factor).cast("decimal(3,2)")).cast("decimal(19,4)"))
+        "standardcost", (F.col("standardcost") * F.lit(Decimal(str(factor)))).cast("decimal(19,4)"))
     scenarios = [("Base", products), ("Lower actual cost", scenario_overlay(products, cheaper, ["productid"]))]
     out = None
     for name, prod in scenarios:

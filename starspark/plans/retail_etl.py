@@ -11,7 +11,7 @@ from starspark.operators.keys import lookup_table, surrogate_keys
 from starspark.operators.quality import check_foreign_keys, fail_if_any
 from starspark.plans.retail import build_people_current, dedupe_lines, dim_sales_territory_frame, numbered_lines
 from starspark.session import reliable_checkpoint, table, table_path
-from starspark.sources.writers import load_incremental, load_replace, path_exists, write_csv
+from starspark.sources.writers import current_version, load_incremental, load_replace, read_current, write_csv
 
 
 def build_dim_currency(rates: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ def fact_sales_reason(spark: SparkSession, root: str) -> DataFrame:
 def build_fact_order_enrichment(headers: DataFrame, details: DataFrame, high_value: int = 8000) -> DataFrame:
     """Each distinct order line with its order's mean discount, processing time and a high-value flag."""
     lines = numbered_lines(dedupe_lines(details))
-    avg_disc = lines.groupBy("salesorderid").agg(F.avg("unitpricediscount").cast("double").alias("average_discount"))
+    avg_disc = lines.groupBy("salesorderid").agg(F.avg(F.col("unitpricediscount").cast("double")).alias("average_discount"))
     h = headers.dropDuplicates(["salesorderid"]).select(
         "salesorderid", (F.col("shipdate") - F.col("orderdate")).alias("order_processing_duration"),
         threshold_flag("totaldue", high_value).alias("is_high_value_order"))
@@ -121,19 +121,17 @@ def fact_order_enrichment(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_latest(updates: DataFrame, path: str, key: str, version: str) -> DataFrame:
     """Merge ``updates`` into the table at ``path``: a key's row is replaced by one with a later ``version``, new
-    keys are inserted, and merging the same input again changes nothing. The merged result is checkpointed before
-    the target is overwritten, so the write never reads the files it replaces."""
+    keys are inserted, and merging the same input again changes nothing. The merged table is a new version; until it is
+    complete, the earlier one stays in force."""
     spark = updates.sparkSession
     latest = build_people_current(updates) if key == "businessentityid" and version == "modifieddate" else updates
-    if path_exists(spark, path):
-        merged = spark.read.parquet(path).unionByName(latest)
+    if current_version(spark, path):
+        merged = read_current(spark, path).unionByName(latest)
         from starspark.operators.keys import dedupe_keep
         merged = dedupe_keep(merged, [key], [version], keep="last")
     else:
         merged = latest
-    merged = reliable_checkpoint(merged)
-    merged.write.mode("overwrite").parquet(path)
-    return merged
+    return load_replace(merged, path)
 
 
 def people_current(spark: SparkSession, root: str) -> DataFrame:
@@ -205,7 +203,7 @@ def build_fact_product_description(products: DataFrame, model_culture: DataFrame
     listing the ids.
     """
     from starspark.functions.scalars import map_values, strip_text
-    from starspark.operators.quality import DataQualityError
+    from starspark.operators.quality import fail_if_any
 
     bridge = model_culture.select("productmodelid", "productdescriptionid",
                                   strip_text("cultureid").alias("cultureid"))
@@ -214,7 +212,6 @@ def build_fact_product_description(products: DataFrame, model_culture: DataFrame
     named = joined.select("productid", "cultureid", map_values("cultureid", culture_names).alias("culturename"),
                           "description")
     unmapped = named.where(F.col("culturename").isNull()).select("cultureid").distinct()
-    if not unmapped.isEmpty():
-        raise DataQualityError(f"unmapped culture ids: {[r.cultureid for r in unmapped.limit(20).collect()]}")
+    fail_if_any(unmapped, "unmapped culture ids")
     return named.select(F.col("productid").alias("productkey"), "culturename",
                         F.col("description").alias("productdescription"))

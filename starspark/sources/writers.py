@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,27 +21,46 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the latest complete version of the table at ``path``; None if there is none yet."""
+    jvm = spark.sparkContext._jvm
+    marks = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/version-*/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks) or []
+    return max((str(f.getPath().getParent().toString()) for f in found), default=None)
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The latest complete version of the table at ``path``."""
+    return spark.read.parquet(current_version(spark, path))
+
+
 def load_replace(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> DataFrame:
-    """Replace the table at ``path`` (schema and contents) and return it read back."""
-    writer = df.write.mode("overwrite").format("parquet")
+    """Replace the table at ``path`` (schema and contents) and return it read back.
+
+    Each load writes a new version in its own folder, which counts once it is complete. Results that still read an
+    earlier version keep working, and a stop leaves the earlier version in force. Old versions are left to the owner
+    of the warehouse to remove.
+    """
+    target = f"{path.rstrip('/')}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    writer = df.write.format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    return df.sparkSession.read.parquet(path)
+    writer.save(target)
+    return df.sparkSession.read.parquet(target)
 
 
 def load_append(df: DataFrame, path: str) -> DataFrame:
     """Append rows aligned by column name to the target's schema; the target is created when missing."""
     spark = df.sparkSession
-    if path_exists(spark, path):
-        target_schema = spark.read.parquet(path).schema
+    version = current_version(spark, path)
+    if version:
+        target_schema = spark.read.parquet(version).schema
         aligned = df.select(*[
             (F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in target_schema.fields])
-        aligned.write.mode("append").parquet(path)
-    else:
-        df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+        aligned.write.mode("append").parquet(version)
+        return spark.read.parquet(version)
+    return load_replace(df, path)
 
 
 def load_incremental(df: DataFrame, path: str, keys: Sequence[str]) -> tuple[DataFrame, int]:
@@ -50,29 +71,26 @@ def load_incremental(df: DataFrame, path: str, keys: Sequence[str]) -> tuple[Dat
     """
     spark = df.sparkSession
     fresh = df.dropDuplicates(list(keys))
-    if path_exists(spark, path):
-        existing = spark.read.parquet(path).select(*keys).distinct()
+    version = current_version(spark, path)
+    if version:
+        existing = spark.read.parquet(version).select(*keys).distinct()
         fresh = fresh.join(existing, list(keys), "left_anti").select(*df.columns)
         fresh = reliable_checkpoint(fresh)
         added = fresh.count()
         if added:
-            fresh.write.mode("append").parquet(path)
-    else:
-        fresh = reliable_checkpoint(fresh)
-        added = fresh.count()
-        fresh.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path), added
+            fresh.write.mode("append").parquet(version)
+        return spark.read.parquet(version), added
+    loaded = load_replace(fresh, path)
+    return loaded, loaded.count()
 
 
 def write_sorted(df: DataFrame, path: str, order: Sequence[str], num_partitions: int | None = None) -> DataFrame:
     """Write a copy range-partitioned and sorted on ``order``: files follow one another in key order, each sorted,
     which also gives tight Parquet min/max statistics for skipping. Reading the files in name order returns rows
     in order."""
-    spark = df.sparkSession
     sort = sort_columns(order)
     ranged = df.repartitionByRange(num_partitions, *sort) if num_partitions else df.repartitionByRange(*sort)
-    ranged.sortWithinPartitions(*sort).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return load_replace(ranged.sortWithinPartitions(*sort), path)
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True) -> DataFrame:
@@ -87,10 +105,6 @@ def append_with_keys(df: DataFrame, path: str, order: Sequence[str], key: str) -
     from starspark.operators.keys import surrogate_keys
 
     spark = df.sparkSession
-    start = 1
-    if path_exists(spark, path):
-        current = spark.read.parquet(path).agg(F.max(key)).first()[0]
-        start = (current or 0) + 1
-    keyed = surrogate_keys(df, order, key, start=start)
-    keyed.write.mode("append" if start > 1 else "overwrite").parquet(path)
-    return spark.read.parquet(path)
+    version = current_version(spark, path)
+    last = spark.read.parquet(version).agg(F.max(key)).first()[0] if version else None
+    return load_append(surrogate_keys(df, order, key, start=(last or 0) + 1), path)

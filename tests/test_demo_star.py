@@ -1,4 +1,4 @@
-"""The five-product sales demo: margins, what-if costs and sales breakdowns from known totals."""
+"""Margins, what-if costs and sales breakdowns of a small made-up star, from totals worked out by hand."""
 
 import decimal
 
@@ -7,23 +7,11 @@ from pyspark.sql import functions as F
 
 from starspark.plans.retail import build_margins, scenario_overlay
 
-# (invoice, store, customer, salesperson, product, quantity, total): the demo fact rows.
-FACT = [
-    (1, 1, 1, 1, 1, 2, 13), (1, 1, 1, 1, 2, 1, 24), (1, 1, 1, 1, 3, 1, 43.5),
-    (2, 1, 2, 1, 3, 1, 43.5), (2, 1, 2, 1, 4, 3, 60),
-    (3, 1, 3, 2, 2, 2, 13), (3, 1, 3, 2, 3, 1, 43.5), (3, 1, 3, 2, 4, 3, 60), (3, 1, 3, 2, 5, 1, 139),
-    (4, 1, 1, 1, 1, 2, 13), (4, 1, 1, 1, 2, 1, 24),
-    (5, 1, 2, 1, 3, 1, 43.5), (5, 1, 2, 1, 4, 3, 60),
-    (6, 1, 3, 2, 2, 2, 13), (6, 1, 3, 2, 5, 1, 139),
-    (7, 2, 1, 3, 4, 3, 60), (7, 2, 1, 3, 5, 1, 139),
-    (8, 1, 1, 1, 3, 2, 87), (8, 1, 1, 1, 4, 3, 60),
-    (9, 1, 2, 1, 1, 1, 6.5), (9, 1, 2, 1, 2, 1, 24),
-    (10, 1, 3, 2, 1, 2, 13), (10, 1, 3, 2, 4, 3, 60),
-    (11, 2, 1, 3, 2, 1, 6.5), (11, 2, 1, 3, 3, 1, 43.5),
-]
-# (product, cost, price, what-if cost)
-PRODUCTS = [(1, "5.5", "6.5", "4.5"), (2, "22.5", "24", "10"), (3, "42", "43.5", "30"), (4, "18", "20", "15"),
-            (5, "135", "139", "135")]
+# (invoice, store, customer, salesperson, product, quantity, total)
+FACT = [(1, 1, 1, 1, 1, 4, 20), (1, 1, 1, 1, 2, 1, 12.5), (2, 2, 2, 1, 3, 2, 14), (3, 2, 1, 2, 2, 3, 37.5),
+        (4, 1, 2, 2, 1, 1, 5)]
+# (product, cost, price, what-if cost); the third sells below cost.
+PRODUCTS = [(1, "2", "5", "1.5"), (2, "10", "12.5", "8"), (3, "7.25", "7", "7.25")]
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +28,7 @@ def star(spark):
 def test_margins(star):
     lines, products = star
     got = {r.productid: (r.quantity, float(r.margin)) for r in build_margins(lines, products).collect()}
-    assert got == {1: (7, 7.0), 2: (8, 12.0), 3: (7, 10.5), 4: (18, 36.0), 5: (3, 12.0)}
+    assert got == {1: (5, 15.0), 2: (4, 10.0), 3: (2, -0.5)}
 
 
 def test_what_if_margins_leave_base_untouched(star):
@@ -48,17 +36,16 @@ def test_what_if_margins_leave_base_untouched(star):
     cheaper = products.withColumn("standardcost", F.col("whatif"))
     scenario = scenario_overlay(products, cheaper, ["productid"])
     got = {r.productid: float(r.margin) for r in build_margins(lines, scenario).collect()}
-    assert got == {1: 14.0, 2: 112.0, 3: 94.5, 4: 90.0, 5: 12.0}
-    assert sum(got.values()) == 322.5
-    assert sum(float(r.margin) for r in build_margins(lines, products).collect()) == 77.5
+    assert got == {1: 17.5, 2: 18.0, 3: -0.5}
+    assert sum(got.values()) == 35.0
+    assert sum(float(r.margin) for r in build_margins(lines, products).collect()) == 24.5
 
 
 def test_sales_breakdowns(star):
     lines, _ = star
-    assert lines.agg(F.sum("total")).first()[0] == 1231.5
+    assert lines.agg(F.sum("total")).first()[0] == 89
     out = lines.groupingSets([["customer"], ["salesperson"], ["store"]], "customer", "salesperson", "store").agg(
         F.sum("total").alias("t"))
     got = {(r.customer, r.salesperson, r.store): r.t for r in out.collect()}
-    assert got[(1, None, None)] == 513.5 and got[(2, None, None)] == 237.5 and got[(3, None, None)] == 480.5
-    assert got[(None, 1, None)] == 502 and got[(None, 2, None)] == 480.5 and got[(None, 3, None)] == 249
-    assert got[(None, None, 1)] == 982.5 and got[(None, None, 2)] == 249
+    assert got == {(1, None, None): 70, (2, None, None): 19, (None, 1, None): 46.5, (None, 2, None): 42.5,
+                   (None, None, 1): 37.5, (None, None, 2): 51.5}
