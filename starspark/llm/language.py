@@ -103,7 +103,7 @@ def train(labelled: DataFrame) -> LanguageModel:
     rows = (known.where(F.col("doc_id").isin(ids)).select("lang", "text")
             .mapInArrow(features, "lang string, features binary").collect())
     rows.sort()
-    bits = np.frombuffer(b"".join(bytes(r.features) for r in rows), np.uint8).reshape(len(rows), -1)
+    bits = np.frombuffer(b"".join(bytes(r.features) for r in rows), np.uint8).reshape(len(rows), PLACES // 8)
     return fit(np.unpackbits(bits, axis=1).astype(np.float32).reshape(-1, PLACES), [r.lang for r in rows])
 
 

@@ -275,24 +275,31 @@ def differing_bits(a: Column, b: Column) -> Column:
                        lambda total, n: total + n)
 
 
+def sketch_bits(other: str) -> Column:
+    return sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"{other}{c}"))) for c in SKETCH), F.lit(0))
+
+
 def may_be_similar(other: str) -> Column:
     """Whether size and sketch leave it open that the node is similar to that of the columns prefixed ``other``."""
     size, size_2 = F.col("size"), F.col(f"{other}size")
-    bits = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"{other}{c}"))) for c in SKETCH), F.lit(0))
     return ((100 * F.least(size, size_2) >= SIMILARITY * F.greatest(size, size_2))
-            & ((100 + SIMILARITY) * bits <= (100 - SIMILARITY) * (size + size_2)))
+            & ((100 + SIMILARITY) * sketch_bits(other) <= (100 - SIMILARITY) * (size + size_2)))
 
 
-def one_partner_each(grouped: DataFrame) -> DataFrame:
-    """For every node the node of another group that it shares most signatures with, among the ends of each list."""
+def one_partner_each(grouped: DataFrame, turn: int) -> DataFrame:
+    """For every node the node of another group with the nearest sketch, among one or two for each signature.
+
+    Which nodes of a group stand for it changes with the signature and with ``turn``, so a node meets many of a large
+    group and two large groups soon find a link between them.
+    """
     ends = Window.partitionBy("signature")
-    place = F.struct("component", "node", "size", *SKETCH)
+    place = F.struct("component", F.xxhash64("node", "signature", F.lit(turn)).alias("turn"), "node", "size", *SKETCH)
     other = F.when(F.col("_low.component") != F.col("component"), F.col("_low")).otherwise(F.col("_high"))
     return (grouped.withColumns({"_low": F.min(place).over(ends), "_high": F.max(place).over(ends)})
             .withColumn("_other", other)
             .where((F.col("_other.component") != F.col("component")) & may_be_similar("_other."))
-            .groupBy(F.col("node").alias("a"), F.col("_other.node").alias("b")).agg(F.count("*").alias("n"))
-            .groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b")))
+            .groupBy(F.col("node").alias("a"))
+            .agg(F.min_by("_other.node", F.struct(sketch_bits("_other.").alias("bits"), "_other.node")).alias("b")))
 
 
 def remaining_pairs(grouped: DataFrame) -> DataFrame:
@@ -314,7 +321,7 @@ def with_components(docs: DataFrame) -> DataFrame:
     for step in range(ROUNDS + 1):
         grouped = shared.withColumn("component", F.col("node")) if names is None else shared.join(
             names, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        pairs = remaining_pairs(grouped) if step == ROUNDS else one_partner_each(grouped)
+        pairs = remaining_pairs(grouped) if step == ROUNDS else one_partner_each(grouped, step)
         found = verified(pairs, docs, sets)
         links = found if links is None else links.unionByName(found)
         names = connected_components(links)
