@@ -90,7 +90,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 
     A conversation is one row. One of many thousand turns or many megabytes is several: in the order of ``part`` and
     ``piece``, their texts make up the whole. ``loss`` holds the spans of characters, in the row's text, that the model
-    learns to write: the assistant's. NULL roles and texts are empty; a NULL turn comes first.
+    learns to write: the assistant's. NULL roles and texts are empty; a NULL turn comes before turn 0.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         piece = 0
@@ -108,7 +108,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     empty = F.lit("")
     return (turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"),
                          F.coalesce("role", empty).alias("role"), F.coalesce("text", empty).alias("text"))
-            .withColumn("part", F.coalesce(F.floor(F.col("turn") / PART_TURNS), F.lit(-(1 << 62))))
+            .withColumn("part", F.floor(F.coalesce("turn", F.lit(0)) / PART_TURNS))
             .repartition("conv_id", "part").sortWithinPartitions("conv_id", "part", "turn", "role", "text")
             .mapInArrow(run, FORMATTED))
 

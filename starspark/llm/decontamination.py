@@ -23,7 +23,8 @@ WINDOW = 10
 #: Items are spread over automata of about this many characters each, which bounds what is broadcast at once.
 AUTOMATON_CHARS = 1_000_000
 
-WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+#: A word in the text as it stands, before its capitals are lowered.
+WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 #: Byte table: A-Z become lower case; other ASCII characters than digits and letters become blanks.
 NORMAL = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in bytes(range(256)).lower())
 
