@@ -86,13 +86,21 @@ def fit(texts: list[str], labels: list[int]) -> QualityModel:
 
 
 def train(labelled: DataFrame) -> QualityModel:
-    """Learn from up to ``LEARNED_PER_LABEL`` texts for each ``quality``, picked by a hash of ``doc_id``."""
+    """Learn from up to ``LEARNED_PER_LABEL`` texts for each ``quality``, picked by a hash of ``doc_id``.
+
+    Rows without an id are left out; of texts with the same id and label, the smallest counts. The picked ids come first,
+    so that no other text is shuffled.
+    """
     order = Window.partitionBy("quality").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = (labelled.where(F.col("quality").isin(0, 1) & (F.length("text") <= LEARNED_CHARS))
-              .select("doc_id", "quality", "text").withColumn("_n", F.row_number().over(order))
+    known = labelled.where(F.col("quality").isin(0, 1) & (F.length("text") <= LEARNED_CHARS)
+                           & F.col("doc_id").isNotNull())
+    picked = (known.select("doc_id", "quality").withColumn("_n", F.row_number().over(order))
               .where(F.col("_n") <= LEARNED_PER_LABEL).collect())
-    picked.sort(key=lambda r: (r.quality, r._n))
-    return fit([r.text for r in picked], [r.quality for r in picked])
+    place = {(r.quality, r.doc_id): r._n for r in picked}
+    texts = (known.where(F.col("doc_id").isin([r.doc_id for r in picked])).groupBy("quality", "doc_id")
+             .agg(F.min("text").alias("text")).collect())
+    rows = sorted((place[r.quality, r.doc_id], r.quality, r.text) for r in texts if (r.quality, r.doc_id) in place)
+    return fit([text for _, _, text in rows], [quality for _, quality, _ in rows])
 
 
 def assess(docs: DataFrame, model: QualityModel) -> DataFrame:
