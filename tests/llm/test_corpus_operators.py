@@ -9,7 +9,7 @@ import zlib
 import numpy as np
 import pytest
 
-from starspark.llm import chat, decontamination, language, mixing, neighbours, quality, similarity, tokens, warc
+from starspark.llm import chat, decontamination, language, mixing, neighbours, quality, similarity, templates, tokens, warc
 from starspark.llm.components import connected_components
 
 DOCS = "doc_id long, text string, lang string, source string"
@@ -59,6 +59,52 @@ def test_components_of_a_long_chain(spark):
     assert got == {**dict.fromkeys(range(41), 0), 80: 80, 90: 80}
 
 
+def test_recurring_lines_are_dropped(spark):
+    long_line = prose(14, 1).split()
+    name = lambda k, at: " ".join(f"n{'abcdefgh'[k]}x" if i == at else w for i, w in enumerate(long_line))
+    texts = [f"Page 3 of 17\n{prose(9, 2)}\n\nyes sir", f"{prose(9, 3)}\n  page 4 of\t1,200\n\nyes sir\n", None, "",
+             name(0, 4), name(1, 4), f"{name(2, 12)}\nPAGE 5 OF 6\nPage 7 of 8", f"{prose(9, 4)}\n{prose(9, 4)}",
+             name(3, 0), f"{prose(9, 2)}\n" * 3]
+    docs = documents(spark, texts)
+    docs = docs.unionByName(docs.where("doc_id = 7")).withColumns({"drop": docs.lang, "line": docs.lang})
+    clean = templates.drop_recurring_lines(docs)
+    assert clean.columns == docs.columns and clean.count() == 11
+    # The line of document 6 varies in its second half, those of 4 and 5 in their first: it is the first of its kind.
+    assert by_id(clean, "doc_id", "text") == {
+        0: texts[0], 1: f"{prose(9, 3)}\n\nyes sir\n", 2: None, 3: "", 4: texts[4], 5: "", 6: name(2, 12), 7: texts[7],
+        8: texts[8], 9: ""}
+    assert templates.drop_recurring_lines(docs.where("false")).count() == 0
+
+
+def test_recurring_lines_equal_brute_force(spark):
+    rng = random.Random(8)
+    pool = [prose(rng.choice((1, 2, 3, 5, 12, 13, 30)), k).split() for k in range(40)]
+    texts = []
+    for _ in range(120):
+        lines = [list(rng.choice(pool)) for _ in range(rng.randrange(6))]
+        for line in lines:
+            if rng.random() < 0.6:
+                line[rng.randrange(len(line))] = rng.choice(WORDS) + rng.choice(WORDS)
+        texts.append("\n".join(map(" ".join, lines)))
+
+    def kinds(words):
+        half = 2 + (len(words) - 2) // 2
+        parts = [(0, *words)] if len(words) > 2 else []
+        return parts + ([(1, len(words), *words[:half]), (2, len(words), *words[:2], *words[half:])]
+                        if len(words) > 11 else [])
+
+    holders = {}
+    for i, text in enumerate(texts):
+        for line in text.split("\n"):
+            for kind in kinds(line.split()):
+                holders.setdefault(kind, set()).add(i)
+    expected = {}
+    for i, text in enumerate(texts):
+        firsts = [[min(holders[k]) for k in kinds(line.split()) if len(holders[k]) > 1] for line in text.split("\n")]
+        expected[i] = "\n".join(line for line, f in zip(text.split("\n"), firsts) if not f or i in f)
+    assert by_id(templates.drop_recurring_lines(documents(spark, texts)), "doc_id", "text") == expected
+
+
 def test_benchmark_passages_are_found_and_cut(spark):
     item, short = prose(25, 5), "quite short item"
     items = spark.createDataFrame([(1, item), (2, short), (3, None), (4, ""), (5, item)], "item_id long, text string")
