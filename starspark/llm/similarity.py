@@ -35,6 +35,8 @@ PARTS = 0.6
 COUNTERS = 1 << 15
 #: Rounds in which every document is compared with one of another group, before all remaining pairs are.
 ROUNDS = 3
+#: Of the signatures that the same three or more nodes share, at most so many are kept; two nodes keep one.
+KEPT_SIGNATURES = 8
 #: Up to this many documents are fetched by a broadcast list of their ids (16 bytes each), more by a shuffle.
 BROADCAST_ROWS = 1_000_000
 SLICE_BYTES = 1 << 20
@@ -195,7 +197,10 @@ def signatures(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def shared_signatures(docs: DataFrame, sets: DataFrame, counts: np.ndarray) -> DataFrame:
-    """``signature, node``, with the node's size and sketch, for every signature that two different sets have."""
+    """``signature, node``, with the node's size and sketch, for every signature that two different sets have.
+
+    Near copies share many signatures. Those that the same nodes have tell nothing new, so few of them are kept.
+    """
     counters = docs.sparkSession.sparkContext.broadcast(counts)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,7 +220,10 @@ def shared_signatures(docs: DataFrame, sets: DataFrame, counts: np.ndarray) -> D
     group = Window.partitionBy("signature")
     shared = (docs.select("text").mapInArrow(sign, "signature long, node long")
               .withColumns({"_least": F.min("node").over(group), "_most": F.max("node").over(group)})
-              .where("_least < _most").select("signature", "node").distinct())
+              .where("_least < _most").distinct()
+              .withColumns({"_nodes": F.bit_xor(F.xxhash64("node")).over(group), "_n": F.count("*").over(group)})
+              .select(F.xxhash64("_least", "_most", "_nodes", "_n", F.when(F.col("_n") > 2, F.pmod("signature", F.lit(
+                  KEPT_SIGNATURES)))).alias("signature"), "node").distinct())
     nodes = sets.where("node is not null").groupBy("node").agg(
         F.first("n_shingles").alias("size"), *(F.first(c).alias(c) for c in SKETCH))
     return stored(shared.join(nodes, "node"), "signatures")
