@@ -51,15 +51,13 @@ def line_templates(docs: DataFrame) -> DataFrame:
 def recurring_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, version, dropped``: the numbers (from 0) of the lines to drop, for documents that have any.
 
-    A line goes if one of its templates occurs in several documents and its document is the first for none of these.
+    A line goes as soon as one of its templates has a first document with a smaller id.
     """
     lines = stored(line_templates(docs), "line-templates")
     recurring = stored(lines.groupBy("template").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
                        .where("first < last").select("template", "first"), "recurring-templates")
-    kept = F.when(F.col("first") == F.col("doc_id"), F.col("line"))
-    return (lines.join(recurring, "template").groupBy("doc_id", "version")
-            .agg(F.array_except(F.collect_set("line"), F.collect_set(kept)).alias("dropped"))
-            .where(F.size("dropped") > 0))
+    return (lines.join(recurring, "template").where("first < doc_id").groupBy("doc_id", "version")
+            .agg(F.collect_set("line").alias("dropped")))
 
 
 def without_lines(text: Column, dropped: Column) -> Column:

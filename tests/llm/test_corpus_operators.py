@@ -100,8 +100,8 @@ def test_recurring_lines_equal_brute_force(spark):
                 holders.setdefault(kind, set()).add(i)
     expected = {}
     for i, text in enumerate(texts):
-        firsts = [[min(holders[k]) for k in kinds(line.split()) if len(holders[k]) > 1] for line in text.split("\n")]
-        expected[i] = "\n".join(line for line, f in zip(text.split("\n"), firsts) if not f or i in f)
+        # A line goes as soon as one of its templates has a first document with a smaller id.
+        expected[i] = "\n".join(line for line in text.split("\n") if all(min(holders[k]) == i for k in kinds(line.split())))
     assert by_id(templates.drop_recurring_lines(documents(spark, texts)), "doc_id", "text") == expected
 
 
