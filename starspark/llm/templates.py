@@ -18,8 +18,6 @@ from starspark.session import table
 
 #: Words by which the tree branches, after the word count.
 LEADING_WORDS = 2
-#: Shorter lines say too little to be a template; they always stay.
-LEAST_WORDS = 3
 #: From this length on, lines are generalised beyond their digits.
 GENERAL_WORDS = 12
 
@@ -44,7 +42,7 @@ def line_templates(docs: DataFrame) -> DataFrame:
     words = F.split(F.btrim("_line", F.lit(BLANKS)), f"[{BLANKS}]+")
     return (docs.where("doc_id is not null")
             .select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split(plain, "\n")).alias("line", "_line"))
-            .select("doc_id", "version", "line", words.alias("_words")).where(F.size("_words") >= LEAST_WORDS)
+            .select("doc_id", "version", "line", words.alias("_words")).where("_words[0] != ''")
             .select("doc_id", "version", "line", F.explode(template_keys(F.col("_words"))).alias("template")))
 
 
@@ -81,8 +79,8 @@ def with_recurring_lines(docs: DataFrame) -> DataFrame:
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without the lines whose template an earlier document has; every row and all other columns stay.
 
-    A text of such lines alone becomes empty. NULL and empty texts, rows without ``doc_id`` and lines of fewer than
-    three words stay as they are. Rows of one id count as one document, so a line repeated within it stays.
+    A text of such lines alone becomes empty. NULL and empty texts, rows without ``doc_id`` and blank lines stay
+    as they are. Rows of one id count as one document, so a line repeated within it stays.
     """
     text = F.when(F.col("drop").isNull(), F.col("doc.text")).otherwise(without_lines(F.col("doc.text"), F.col("drop")))
     return with_recurring_lines(docs).select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")

@@ -71,11 +71,17 @@ def test_recurring_lines_are_dropped(spark):
     assert clean.columns == docs.columns and clean.count() == 11
     # The line of document 6 varies in its second half, those of 4 and 5 in their first: it is the first of its kind.
     assert by_id(clean, "doc_id", "text") == {
-        0: texts[0], 1: f"{prose(9, 3)}\n\nyes sir\n", 2: None, 3: "", 4: texts[4], 5: "", 6: name(2, 12), 7: texts[7],
+        0: texts[0], 1: f"{prose(9, 3)}\n\n", 2: None, 3: "", 4: texts[4], 5: "", 6: name(2, 12), 7: texts[7],
         8: texts[8], 9: ""}
     assert templates.drop_recurring_lines(docs.where("false")).count() == 0
 
 
+def test_short_lines_recur_too(spark):
+    texts = ["Read more\n\nLogin\nfirst", "second\n\nread more", "Login\n \nthird\nRead  more"]
+    assert by_id(templates.drop_recurring_lines(documents(spark, texts)), "doc_id", "text") == {
+        0: texts[0], 1: "second\n", 2: " \nthird"}
+
+
 def test_recurring_lines_equal_brute_force(spark):
     rng = random.Random(8)
     pool = [prose(rng.choice((1, 2, 3, 5, 12, 13, 30)), k).split() for k in range(40)]
@@ -89,7 +95,7 @@ def test_recurring_lines_equal_brute_force(spark):
 
     def kinds(words):
         half = 2 + (len(words) - 2) // 2
-        parts = [(0, *words)] if len(words) > 2 else []
+        parts = [(0, *words)] if words else []
         return parts + ([(1, len(words), *words[:half]), (2, len(words), *words[:2], *words[half:])]
                         if len(words) > 11 else [])
 
