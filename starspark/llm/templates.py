@@ -1,11 +1,13 @@
 """Drops lines that recur across documents, by a tree of line templates.
 
 A line is placed by its word count and its leading words, as a log parser's tree of fixed depth does. Runs of digits are
-variable fields at once. In longer lines, so is whatever varies within the first or the second half of the words after
-the leading ones: lines that agree in the rest have one template. Every recurring template stays in the document with
-the smallest id and is dropped from all others. Only DataFrame functions are used.
+variable fields at once. So are the places where lines of one leaf differ, as long as they agree in at least four of five
+words: such lines have one template. A line is dropped if a document with a smaller id has a line of its template. Only
+DataFrame functions are used.
 
-Templates are known by 64-bit hashes. No document's text is shuffled but once, to take out its dropped lines.
+Lines that may differ in ``k`` words agree in at least one of ``k + 1`` parts, so only lines that share a part are
+compared, word by word. Lines and parts are known by 64-bit hashes, the compared words by 32-bit ones. A document's text
+is shuffled once at most, to take out its dropped lines.
 """
 
 from __future__ import annotations
@@ -18,44 +20,72 @@ from starspark.session import table
 
 #: Words by which the tree branches, after the word count.
 LEADING_WORDS = 2
-#: From this length on, lines are generalised beyond their digits.
-GENERAL_WORDS = 12
+#: One word in so many may differ between lines of one template.
+WORDS_PER_FIELD = 5
+#: Up to so many keys are sent to every task instead of shuffling what they are looked up for.
+FEW_KEYS = 1_000_000
 
-BLANKS = " \t\r\f\x0b"
+BLANKS = r"[ \t\r\f\x0B]+"
 DIGITS = r"[0-9][0-9.,:/-]*"
 
 
-def template_keys(words: Column) -> Column:
-    """The templates that a line of ``words`` belongs to: itself, and for longer lines each half with the other open."""
-    n = F.size(words)
-    half = (LEADING_WORDS + (n - LEADING_WORDS) / 2).cast("int")
-    leading = F.slice(words, 1, LEADING_WORDS)
-    exact = F.xxhash64(n, words)
-    return F.when(n >= GENERAL_WORDS, F.array(
-        exact, F.xxhash64(F.lit("first"), n, F.slice(words, F.lit(1), half)),
-        F.xxhash64(F.lit("second"), n, leading, F.slice(words, half + 1, n - half)))).otherwise(F.array(exact))
+def line_parts(line: Column, n: Column) -> Column:
+    """The words after the leading ones in parts of two to four, always more parts than words of ``n`` may differ."""
+    rest = F.regexp_replace(line, "^(?:[^ ]+ ){%d}" % LEADING_WORDS, "")
+    parts = [F.regexp_extract_all(rest, F.lit("(?:[^ ]++ ?){1,%d}" % size), F.lit(0)) for size in (2, 3, 4)]
+    return (F.when(n < WORDS_PER_FIELD, F.array().cast("array<string>"))
+            .when(n < 2 * WORDS_PER_FIELD, parts[0]).when(n < 3 * WORDS_PER_FIELD, parts[1]).otherwise(parts[2]))
 
 
-def line_templates(docs: DataFrame) -> DataFrame:
-    """``doc_id, version, line, template`` for the lines of ``docs``; ``version`` tells texts of one id apart."""
-    plain = F.regexp_replace(F.lower("text"), DIGITS, "0")
-    words = F.split(F.btrim("_line", F.lit(BLANKS)), f"[{BLANKS}]+")
+def plain_lines(docs: DataFrame) -> DataFrame:
+    """``doc_id, version, line, plain`` for the lines of ``docs``: in small letters, with one blank between words and 0
+    for digits. ``version`` tells texts of one id apart."""
+    plain = F.regexp_replace(F.regexp_replace(F.lower("text"), DIGITS, "0"), BLANKS, " ")
     return (docs.where("doc_id is not null")
-            .select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split(plain, "\n")).alias("line", "_line"))
-            .select("doc_id", "version", "line", words.alias("_words")).where("_words[0] != ''")
-            .select("doc_id", "version", "line", F.explode(template_keys(F.col("_words"))).alias("template")))
+            .select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split(plain, "\n")).alias("line", "plain"))
+            .withColumn("plain", F.btrim("plain")).where("plain != ''"))
+
+
+def sent_if_few(keys: DataFrame) -> DataFrame:
+    return F.broadcast(keys) if keys.count() <= FEW_KEYS else keys
+
+
+def varied_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """``wording`` of the lines that differ from a line of an earlier document in variable fields only."""
+    parts = (lines.select("wording", "leaf", F.posexplode("parts").alias("at", "part"))
+             .select("wording", F.xxhash64("leaf", "at", "part").alias("part")))
+    shared = stored(parts.groupBy("part").agg(F.min("wording").alias("least"), F.max("wording").alias("most"))
+                    .where("least < most").select("part"), "shared-parts")
+    members = stored(parts.join(sent_if_few(shared), "part", "left_semi").distinct(), "line-parts")
+    compared = stored(members.select("wording").distinct(), "compared-lines")
+    worded = (plain_lines(docs).select("doc_id", F.xxhash64("plain").alias("wording"), "plain")
+              .join(sent_if_few(compared), "wording", "left_semi")
+              .groupBy("wording").agg(F.min("doc_id").alias("first"), F.first("plain").alias("plain"))
+              .select("wording", "first", F.transform(F.split("plain", " "), lambda word: F.hash(word)).alias("words")))
+    members = members.join(stored(worded, "compared-words"), "wording")
+    later, earlier = members.alias("later"), members.alias("earlier")
+    differing = F.size(F.filter(F.zip_with("later.words", "earlier.words", lambda a, b: a != b), lambda differs: differs))
+    return later.join(earlier, (F.col("later.part") == F.col("earlier.part"))
+                      & (F.col("earlier.first") < F.col("later.first"))
+                      & (differing * WORDS_PER_FIELD <= F.size("later.words")), "left_semi").select("wording").distinct()
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, version, dropped``: the numbers (from 0) of the lines to drop, for documents that have any.
 
-    A line goes as soon as one of its templates has a first document with a smaller id.
+    A line goes as soon as a document with a smaller id has a line of its template.
     """
-    lines = stored(line_templates(docs), "line-templates")
-    recurring = stored(lines.groupBy("template").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                       .where("first < last").select("template", "first"), "recurring-templates")
-    return (lines.join(recurring, "template").where("first < doc_id").groupBy("doc_id", "version")
-            .agg(F.collect_set("line").alias("dropped")))
+    n = F.size(F.split("plain", " "))
+    lines = stored(plain_lines(docs).select(
+        "doc_id", "version", "line", F.xxhash64("plain").alias("wording"),
+        F.xxhash64(n, F.substring_index("plain", " ", LEADING_WORDS)).alias("leaf"),
+        F.transform(line_parts(F.col("plain"), n), lambda part: F.xxhash64(part)).alias("parts")), "lines")
+    repeated = (lines.groupBy("wording").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                .where("first < last").select("wording", "first"))
+    varied = varied_lines(docs, lines).withColumn("first", F.lit(None).cast(lines.schema["doc_id"].dataType))
+    recurring = stored(repeated.unionByName(varied), "recurring-lines")
+    return stored(lines.join(recurring, "wording").where("first is null or first < doc_id").groupBy("doc_id", "version")
+                  .agg(F.collect_set("line").alias("dropped")), "dropped-lines")
 
 
 def without_lines(text: Column, dropped: Column) -> Column:
@@ -72,7 +102,7 @@ def with_recurring_lines(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.struct("*").alias("doc"))
     found = recurring_lines(docs.select("doc_id", "text")).select(
         F.col("doc_id").alias("_id"), F.col("version").alias("_version"), F.col("dropped").alias("drop"))
-    return rows.join(found, (F.col("doc.doc_id") == F.col("_id")) & (F.xxhash64("doc.text") == F.col("_version")),
+    return rows.join(sent_if_few(found), (F.col("doc.doc_id") == F.col("_id")) & (F.xxhash64("doc.text") == F.col("_version")),
                      "left").select("doc", "drop")
 
 

@@ -69,13 +69,22 @@ def test_recurring_lines_are_dropped(spark):
     docs = docs.unionByName(docs.where("doc_id = 7")).withColumns({"drop": docs.lang, "line": docs.lang})
     clean = templates.drop_recurring_lines(docs)
     assert clean.columns == docs.columns and clean.count() == 11
-    # The line of document 6 varies in its second half, those of 4 and 5 in their first: it is the first of its kind.
+    # The line of document 6 varies in its second half, that of 4 in its first: two words of 14 differ.
     assert by_id(clean, "doc_id", "text") == {
-        0: texts[0], 1: f"{prose(9, 3)}\n\n", 2: None, 3: "", 4: texts[4], 5: "", 6: name(2, 12), 7: texts[7],
+        0: texts[0], 1: f"{prose(9, 3)}\n\n", 2: None, 3: "", 4: texts[4], 5: "", 6: "", 7: texts[7],
         8: texts[8], 9: ""}
     assert templates.drop_recurring_lines(docs.where("false")).count() == 0
 
 
+def test_variable_fields_are_generalised_in_lines_of_every_length(spark):
+    # Made-up bylines and notices.
+    notice = "this page of {} was last changed by our {} on request"
+    texts = ["Posted by Anna in News", "Posted by Omar in News", "Posted by Omar in Sports", "Posted for Omar in News",
+             notice.format("news", "editors"), notice.format("sports", "readers")]
+    assert by_id(templates.drop_recurring_lines(documents(spark, texts)), "doc_id", "text") == {
+        0: texts[0], 1: "", 2: "", 3: texts[3], 4: texts[4], 5: ""}
+
+
 def test_short_lines_recur_too(spark):
     texts = ["Read more\n\nLogin\nfirst", "second\n\nread more", "Login\n \nthird\nRead  more"]
     assert by_id(templates.drop_recurring_lines(documents(spark, texts)), "doc_id", "text") == {
@@ -84,7 +93,7 @@ def test_short_lines_recur_too(spark):
 
 def test_recurring_lines_equal_brute_force(spark):
     rng = random.Random(8)
-    pool = [prose(rng.choice((1, 2, 3, 5, 12, 13, 30)), k).split() for k in range(40)]
+    pool = [prose(rng.choice((1, 2, 3, 5, 9, 10, 12, 13, 15, 20, 30)), k).split() for k in range(40)]
     texts = []
     for _ in range(120):
         lines = [list(rng.choice(pool)) for _ in range(rng.randrange(6))]
@@ -93,21 +102,15 @@ def test_recurring_lines_equal_brute_force(spark):
                 line[rng.randrange(len(line))] = rng.choice(WORDS) + rng.choice(WORDS)
         texts.append("\n".join(map(" ".join, lines)))
 
-    def kinds(words):
-        half = 2 + (len(words) - 2) // 2
-        parts = [(0, *words)] if words else []
-        return parts + ([(1, len(words), *words[:half]), (2, len(words), *words[:2], *words[half:])]
-                        if len(words) > 11 else [])
+    def alike(a, b):
+        return len(a) == len(b) and a[:2] == b[:2] and 5 * sum(x != y for x, y in zip(a, b)) <= len(a)
 
-    holders = {}
-    for i, text in enumerate(texts):
-        for line in text.split("\n"):
-            for kind in kinds(line.split()):
-                holders.setdefault(kind, set()).add(i)
-    expected = {}
+    # A line goes as soon as a document with a smaller id has a line of its template.
+    earlier, expected = [], {}
     for i, text in enumerate(texts):
-        # A line goes as soon as one of its templates has a first document with a smaller id.
-        expected[i] = "\n".join(line for line in text.split("\n") if all(min(holders[k]) == i for k in kinds(line.split())))
+        lines = text.split("\n")
+        expected[i] = "\n".join(x for x in lines if not x or not any(alike(x.split(), e) for e in earlier))
+        earlier += [x.split() for x in lines if x]
     assert by_id(templates.drop_recurring_lines(documents(spark, texts)), "doc_id", "text") == expected
 
 
