@@ -20,7 +20,7 @@ from starspark.session import table
 
 #: Shortest shared run of words that counts; a shorter item counts only as a whole.
 WINDOW = 10
-#: Items are spread over automata of about this many characters each, which bounds what is broadcast at once.
+#: Items are spread over automata of about this many characters each, which bounds the size of one broadcast.
 AUTOMATON_CHARS = 1_000_000
 
 #: A word in the text as it stands, before its capitals are lowered.
@@ -189,22 +189,34 @@ def decontaminate(docs: DataFrame, items: DataFrame, window: int = WINDOW, max_c
     ones included, are unchanged, and so are all other columns.
     """
     context = docs.sparkSession.sparkContext
-    for automaton in automata(items, window):
-        docs = docs.mapInArrow(_cutting(context.broadcast(automaton), max_coverage), docs.schema)
-    return docs
+    shared = [context.broadcast(automaton) for automaton in automata(items, window)]
+    return docs.mapInArrow(_cutting(shared, max_coverage), docs.schema)
+
+
+def merged_matches(shares: list[ItemAutomaton], text: bytes) -> tuple[int, list[list[int]]]:
+    """Number of words, and the merged spans of words that are hit by any share of the items."""
+    found = [automaton.matches(text) for automaton in shares]
+    merged: list[list[int]] = []
+    for start, end in sorted(span for _, spans, _ in found for span in spans):
+        if merged and merged[-1][1] >= start:
+            merged[-1][1] = max(merged[-1][1], end)
+        else:
+            merged.append([start, end])
+    return found[0][0], merged
 
 
 def _cutting(shared, max_coverage: float):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shares = [one.value for one in shared]
         for batch in batches:
             at = batch.schema.get_field_index("text")
             texts, keep = batch.column(at).to_pylist(), []
             for i, text in enumerate(texts):
-                total, spans, _ = shared.value.matches((text or "").encode())
+                total, spans = merged_matches(shares, (text or "").encode())
                 keep.append(sum(b - a for a, b in spans) <= max_coverage * total)
                 while spans and keep[-1]:  # what a cut joins may match again
                     texts[i] = without_words(texts[i], spans)
-                    _, spans, _ = shared.value.matches(texts[i].encode())
+                    _, spans = merged_matches(shares, texts[i].encode())
             columns = batch.columns
             columns[at] = pa.array(texts, batch.schema.field(at).type)
             yield pa.RecordBatch.from_arrays(columns, schema=batch.schema).filter(pa.array(keep, pa.bool_()))

@@ -127,6 +127,21 @@ def test_benchmark_passages_are_found_and_cut(spark):
     assert clean == {0: texts[0], 1: "zz , yy", 2: "a ! b", 3: texts[3], 4: None, 5: ""}
 
 
+def test_cut_is_the_same_for_any_number_of_shares(spark, monkeypatch):
+    passages = [prose(30, k) for k in range(50, 56)]
+    a, b = passages[0].split(), passages[1].split()
+    passages.append(" ".join(a[20:] + b[:10]))  # overlaps the end of the first and the start of the second
+    items = spark.createDataFrame(list(enumerate(passages)), "item_id long, text string")
+    texts = [f"{' '.join(passages[:3])} {prose(10, 60)}", f"{prose(40, 61)} {' '.join(a[5:] + b[:15])} {prose(40, 62)}",
+             *(f"{prose(40, 63)} {' '.join(p.split()[:8])} {q} {' '.join(p.split()[8:16])} {prose(40, 64)}"
+               for p in passages[:6] for q in passages[:6] if p != q)]
+    once = by_id(decontamination.decontaminate(documents(spark, texts), items), "doc_id", "text")
+    assert 0 not in once and len(once) == len(texts) - 1
+    monkeypatch.setattr(decontamination, "AUTOMATON_CHARS", 300)
+    assert len(list(decontamination.automata(items))) > 3
+    assert by_id(decontamination.decontaminate(documents(spark, texts), items), "doc_id", "text") == once
+
+
 def test_mix_meets_its_targets(spark):
     texts = [prose(5 + i % 40, i) for i in range(600)] + [None, ""]
     docs = documents(spark, texts, lambda i: None if i % 7 == 0 else "big" if i % 3 else "small")
