@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import DATA_DIR
+from support import DATA_DIR
 from starspark.plans import basket_mining, olympics, retail, views
 from starspark.session import table
 

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from conftest import DATA_DIR
+from support import DATA_DIR
 from starspark.plans import basket_mining, checks, olympics, retail, views
 
 PLANNED = {
