@@ -1,8 +1,10 @@
 """Repeated passages: bytes that a long string shared with an earlier document covers, found with merged BWTs.
 
-Documents are packed into blocks. Every string of ``LENGTH`` bytes has an anchor, the least hash among the shorter grams
-in it, so equal strings have equal anchors. Consecutive strings with one anchor are a piece of text. Anchors that occur
-once can't hold a repeat; only the pieces of the others are compared, those of one anchor always in one task.
+Documents are packed into blocks, whose text stays in files; only what is known about it is shuffled. Every string of
+``LENGTH`` bytes has an anchor, the least hash among the shorter grams in it, so equal strings have equal anchors.
+Consecutive strings with one anchor are a piece of text. An anchor that occurs once can't hold a repeat, and where all
+pieces of an anchor are equal, the earliest document with the piece has all its strings first. Only anchors with
+different pieces are left; each different piece of those is sent once, and those of one anchor meet in one task.
 
 A task sorts the suffixes of one shard of pieces at a time and keeps each shard's Burrows-Wheeler transform. The
 transforms are then merged by refining their interleaving: every step sorts by two more leading bytes, by following the
@@ -11,7 +13,8 @@ transforms alone. After ``LENGTH`` bytes, suffixes of one interval of the merged
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starspark.llm.storage import stored
+from starspark.llm.storage import file_system, new_folder, stored
 from starspark.session import table
 
 #: Bytes of a string that counts as repeated.
@@ -99,114 +102,193 @@ def pieces_of(hasher: Hasher, data: np.ndarray, sizes: np.ndarray) -> tuple[np.n
     return starts, lengths, least[starts], hasher.strings(sums, starts, starts + lengths + LENGTH - 1)
 
 
-def packed_blocks(docs: DataFrame) -> DataFrame:
-    """``block, doc_ids, sizes, data``: documents packed together, their UTF-8 bytes compressed."""
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        press, ids, texts, size = zstandard.ZstdCompressor(3), [], [], 0
+class Block:
+    """The text of a block and its pieces, cut down to those whose anchors occur elsewhere too."""
+
+    def __init__(self, hasher: Hasher, row: dict, shares: int):
+        store, path = file_system(row["path"])
+        with store.open_input_file(path) as f:
+            f.seek(row["place"])
+            self.data = np.frombuffer(zstandard.ZstdDecompressor().decompress(f.read(row["length"])), np.uint8)
+        self.doc_ids, self.sizes = np.array(row["doc_ids"], np.int64), np.array(row["sizes"], np.int64)
+        self.ends, self.shares = np.cumsum(self.sizes), shares
+        self.starts, self.lengths, self.anchors, self.pieces = pieces_of(hasher, self.data, self.sizes)
+
+    def owners(self, starts: np.ndarray) -> np.ndarray:
+        """Ids of the documents that hold the given bytes."""
+        return self.doc_ids[np.searchsorted(self.ends, starts, side="right")]
+
+    def different(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """One piece for each of the ``hashes``, in order of its anchor's share; where shares end; each piece's place."""
+        _, first, place = np.unique(hashes, return_index=True, return_inverse=True)
+        share = (self.anchors[first] >> np.uint64(8)) % np.uint64(self.shares)
+        order = np.argsort(share, kind="stable")
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        return first[order], np.searchsorted(share[order], np.arange(self.shares), side="right"), rank[place]
+
+    def keep_shared(self, marks: list[dict] | None) -> None:
+        """Leave out the pieces whose anchors neither other blocks nor other pieces of this block have."""
+        first, _, place = self.different(self.anchors)
+        shared = joined(marks, "bits", np.uint8).astype(bool) | (np.bincount(place, minlength=len(first)) > 1)
+        keep = np.flatnonzero(shared[place])
+        self.starts, self.lengths, self.anchors, self.pieces = (
+            x[keep] for x in (self.starts, self.lengths, self.anchors, self.pieces))
+
+
+def joined(answers: list[dict] | None, field: str, kind: type) -> np.ndarray:
+    """The answers of all shares, one after the other."""
+    return np.frombuffer(b"".join(a[field] for a in answers or []), kind)
 
-        def block() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays(
-                [pa.array([ids], pa.list_(pa.int64())), pa.array([[len(t) for t in texts]], pa.list_(pa.int64())),
-                 pa.array([press.compress(b"".join(texts))], pa.binary())], ["doc_ids", "sizes", "data"])
 
+def packed_blocks(docs: DataFrame) -> DataFrame:
+    """``block, path, place, length, doc_ids, sizes``: documents packed together, their text compressed in files."""
+    folder = new_folder(docs.sparkSession, "text-blocks")
+    store, base = file_system(folder)
+    store.create_dir(base, recursive=True)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = file_system(folder)
+        press, name, out, place = zstandard.ZstdCompressor(3), uuid.uuid4().hex, None, 0
+        ids, texts, size = [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"].cast(pa.binary())):
                 ids.append(doc_id.as_py())
                 texts.append(text.as_py() or b"")
                 size += len(texts[-1])
                 if size >= BLOCK_BYTES or len(ids) >= 20_000:
-                    yield block()
+                    out = out or store.open_output_stream(f"{base}/{name}", compression=None)
+                    row, place = write_block(out, f"{folder}/{name}", place, press, ids, texts)
+                    yield row
                     ids, texts, size = [], [], 0
         if ids:
-            yield block()
+            out = out or store.open_output_stream(f"{base}/{name}", compression=None)
+            row, _ = write_block(out, f"{folder}/{name}", place, press, ids, texts)
+            out.close()
+            yield row
+        elif out:
+            out.close()
 
     return (docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
-            .mapInArrow(pack, "doc_ids array<long>, sizes array<long>, data binary")
+            .mapInArrow(pack, "path string, place long, length long, doc_ids array<long>, sizes array<long>")
             .withColumn("block", F.monotonically_increasing_id()))
 
 
-def unpacked(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Block number, document ids, sizes and bytes of each block."""
-    unpress = zstandard.ZstdDecompressor()
-    for i in range(len(batch)):
-        data = np.frombuffer(unpress.decompress(batch["data"][i].as_py()), np.uint8)
-        yield (batch["block"][i].as_py(), *(batch[c][i].values.to_numpy(zero_copy_only=False)
-                                            for c in ("doc_ids", "sizes")), data)
-
+def write_block(out, path: str, place: int, press: zstandard.ZstdCompressor, ids: list[int], texts: list[bytes]
+                ) -> tuple[pa.RecordBatch, int]:
+    """Append a block to a file; its row, and where the next block begins."""
+    packed = press.compress(b"".join(texts))
+    out.write(packed)
+    row = {"path": path, "place": place, "length": len(packed), "doc_ids": ids, "sizes": [len(t) for t in texts]}
+    return pa.RecordBatch.from_pylist([row]), place + len(packed)
 
-def by_share(anchors: np.ndarray, shares: int) -> tuple[np.ndarray, np.ndarray]:
-    """The different anchors in order of their share, and where each share ends."""
-    different = np.unique(anchors)
-    share = (different >> np.uint64(8)) % np.uint64(shares)
-    order = np.argsort(share, kind="stable")
-    return different[order], np.searchsorted(share[order], np.arange(shares), side="right")
 
+def asked(blocks: DataFrame, shares: int, question: Callable[[Block, dict], tuple[dict[str, np.ndarray], np.ndarray]],
+          fields: list[str], answer: Callable[..., dict[str, np.ndarray]], answers: list[str]) -> DataFrame:
+    """``block, answers``: what the tasks that see one share of the anchors of all blocks say to each block.
 
-def anchors_in_blocks(blocks: DataFrame, shares: int) -> DataFrame:
-    """``block, marks``: for each share of the anchors, bits that tell which ones other blocks have too."""
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ``question`` gives a block's arrays and where each share ends in them, ``answer`` gets the arrays of one share from
+    all blocks joined, and returns arrays of the same length.
+    """
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
         for batch in batches:
-            for block, _, sizes, data in unpacked(batch):
-                anchors, ends = by_share(pieces_of(hasher, data, sizes)[2], shares)
-                sent = [a.tobytes() for a in np.split(anchors, ends[:-1])]
-                yield pa.RecordBatch.from_arrays([pa.array([block] * shares, pa.int64()), pa.array(range(shares), pa.int32()),
-                                                  pa.array(sent, pa.binary())], ["block", "share", "anchors"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, found = [], []
+            for row in batch.to_pylist():
+                arrays, ends = question(Block(hasher, row, shares), row)
+                cut = [pa.array([a.tobytes() for a in np.split(arrays[f], ends[:-1])], pa.binary()) for f in fields]
+                yield pa.RecordBatch.from_arrays([pa.array([row["block"]] * shares, pa.int64()),
+                                                  pa.array(range(shares), pa.int64()), *cut], ["block", "share", *fields])
+
+    def reply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places, parts = [], {f: [] for f in fields}
         for batch in batches:
             places += zip(batch["block"].to_pylist(), batch["share"].to_pylist())
-            found += [np.frombuffer(a.as_py(), np.uint64) for a in batch["anchors"]]
-        if found:
-            anchors = np.concatenate(found)
-            order = np.argsort(anchors, kind="stable")
-            same = np.flatnonzero(anchors[order[1:]] == anchors[order[:-1]])
-            shared = np.zeros(len(anchors), bool)
-            shared[order[same]] = shared[order[same + 1]] = True
-            bits = [np.packbits(s).tobytes() for s in np.split(shared, np.cumsum([len(f) for f in found])[:-1])]
-            yield pa.RecordBatch.from_arrays([*(pa.array(c) for c in zip(*places)), pa.array(bits, pa.binary())],
-                                             ["block", "share", "bits"])
-
-    return (blocks.mapInArrow(send, "block long, share int, anchors binary").where("length(anchors) > 0")
-            .repartition(shares, "share").mapInArrow(compare, "block long, share long, bits binary")
-            .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("share", "bits"))).alias("marks")))
-
-
-def shared_pieces(blocks: DataFrame, marks: DataFrame, shares: int) -> DataFrame:
-    """``block, start, piece`` of every piece whose anchor occurs again; the first of its kind in a block also has
-    ``anchor``, ``text`` and ``lowest``, the smallest id of a document with it in the block."""
+            for f in fields:
+                parts[f] += [np.frombuffer(a.as_py(), np.int64) for a in batch[f]]
+        if places:
+            ends = np.cumsum([len(a) for a in parts[fields[0]]])
+            said = answer(*(np.concatenate(parts[f]) for f in fields))
+            cut = [pa.array([a.tobytes() for a in np.split(said[f], ends[:-1])], pa.binary()) for f in answers]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*places)), *cut], ["block", "share", *answers])
+
+    columns = lambda names: "".join(f", {n} binary" for n in names)
+    return (blocks.mapInArrow(ask, "block long, share long" + columns(fields)).where(F.length(fields[0]) > 0)
+            .repartition(shares, "share").mapInArrow(reply, "block long, share long" + columns(answers))
+            .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("share", *answers))).alias("answers")))
+
+
+def with_marks(blocks: DataFrame, shares: int) -> DataFrame:
+    """``blocks`` with ``marks``, which tell for each different anchor of a block whether other blocks have it."""
+    def question(block: Block, row: dict) -> tuple[dict[str, np.ndarray], np.ndarray]:
+        first, ends, _ = block.different(block.anchors)
+        return {"anchors": block.anchors[first]}, ends
+
+    def answer(anchors: np.ndarray) -> dict[str, np.ndarray]:
+        order = np.argsort(anchors)
+        same = np.flatnonzero(anchors[order[1:]] == anchors[order[:-1]])
+        shared = np.zeros(len(anchors), np.uint8)
+        shared[order[same]] = shared[order[same + 1]] = 1
+        return {"bits": shared}
+
+    marks = asked(blocks, shares, question, ["anchors"], answer, ["bits"])
+    return blocks.join(marks.withColumnRenamed("answers", "marks"), "block", "left")
+
+
+def with_claims(blocks: DataFrame, shares: int) -> DataFrame:
+    """``blocks`` with ``claims`` on each different piece that its marks leave: the smallest id of a document with the
+    piece, and a state: 0 if its anchor has no other piece, else 1, or 2 in the block that is to send its text."""
+    def question(block: Block, row: dict) -> tuple[dict[str, np.ndarray], np.ndarray]:
+        block.keep_shared(row["marks"])
+        first, ends, place = block.different(block.pieces)
+        lowest = np.full(len(first), np.iinfo(np.int64).max)
+        np.minimum.at(lowest, place, block.owners(block.starts))
+        return {"anchors": block.anchors[first], "pieces": block.pieces[first], "lowest": lowest}, ends
+
+    def answer(anchors: np.ndarray, pieces: np.ndarray, lowest: np.ndarray) -> dict[str, np.ndarray]:
+        order = np.lexsort((pieces, anchors))
+        anchors, pieces = anchors[order], pieces[order]
+        new_anchor = np.append(True, anchors[1:] != anchors[:-1])
+        new_piece = new_anchor | np.append(True, pieces[1:] != pieces[:-1])
+        group = np.cumsum(new_anchor) - 1
+        several = (np.bincount(group, weights=new_piece) > 1)[group]
+        owner, state = np.empty(len(order), np.int64), np.empty(len(order), np.uint8)
+        owner[order] = np.minimum.reduceat(lowest[order], np.flatnonzero(new_piece))[np.cumsum(new_piece) - 1]
+        state[order] = np.where(several, 1 + new_piece, 0)
+        return {"owner": owner, "state": state}
+
+    claims = asked(blocks, shares, question, ["anchors", "pieces", "lowest"], answer, ["owner", "state"])
+    return blocks.join(claims.withColumnRenamed("answers", "claims"), "block", "left")
+
+
+def claimed(block: Block, row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Owner and state of every piece of a block that its marks leave, and the first piece of each kind."""
+    block.keep_shared(row["marks"])
+    first, _, place = block.different(block.pieces)
+    return joined(row["claims"], "owner", np.int64)[place], joined(row["claims"], "state", np.uint8)[place], first
+
+
+def varied_pieces(blocks: DataFrame, shares: int) -> DataFrame:
+    """``block, start, piece`` of every piece whose anchor has different ones. One row for each different piece also has
+    ``anchor``, ``text`` and ``lowest``, the smallest id of a document with it."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
         for batch in batches:
-            for i, (block, doc_ids, sizes, data) in enumerate(unpacked(batch)):
-                starts, lengths, anchors, pieces = pieces_of(hasher, data, sizes)
-                different, ends = by_share(anchors, shares)
-                shared, begins = np.zeros(len(different), bool), np.append(0, ends)
-                for mark in batch["marks"][i].as_py() or []:
-                    a, b = begins[mark["share"]:mark["share"] + 2]
-                    shared[a:b] = np.unpackbits(np.frombuffer(mark["bits"], np.uint8), count=b - a)
-                order = np.argsort(different)
-                different, shared = different[order], shared[order]
-                at = np.searchsorted(different, anchors)
-                keep = np.flatnonzero(shared[at] | (np.bincount(at, minlength=len(different)) > 1)[at])
-                starts, lengths, anchors, pieces = (x[keep] for x in (starts, lengths, anchors, pieces))
-                owners = doc_ids[np.searchsorted(np.cumsum(sizes), starts, side="right")]
-                order = np.lexsort((owners, pieces))
-                first = order[np.flatnonzero(np.append(True, pieces[order[1:]] != pieces[order[:-1]])[:len(order)])]
-                other = np.ones(len(starts), bool)
-                other[first] = False
-                text = np.full(len(starts), None, object)
-                whole = data.tobytes()
-                for j, a, b in zip(first.tolist(), starts[first].tolist(), (starts + lengths)[first].tolist()):
-                    text[j] = whole[a:b + LENGTH - 1]
+            for row in batch.to_pylist():
+                block = Block(hasher, row, shares)
+                owner, state, first = claimed(block, row)
+                sent = np.zeros(len(state), bool)
+                sent[first] = state[first] == 2
+                text, data = np.full(len(state), None, object), block.data.tobytes()
+                for i in np.flatnonzero(sent).tolist():
+                    text[i] = data[block.starts[i]:block.starts[i] + block.lengths[i] + LENGTH - 1]
+                at = np.flatnonzero(state)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(starts), block)), pa.array(starts), pa.array(pieces.view(np.int64)),
-                     pa.array(anchors.view(np.int64), mask=other), pa.array(text, pa.binary()),
-                     pa.array(owners, mask=other)], ["block", "start", "piece", "anchor", "text", "lowest"])
+                    [pa.array(np.full(len(at), row["block"])), pa.array(block.starts[at]),
+                     pa.array(block.pieces[at].view(np.int64)), pa.array(block.anchors[at].view(np.int64), mask=~sent[at]),
+                     pa.array(text[at], pa.binary()), pa.array(owner[at], mask=~sent[at])],
+                    ["block", "start", "piece", "anchor", "text", "lowest"])
 
-    return blocks.join(marks, "block", "left").mapInArrow(
-        read, "block long, start long, piece long, anchor long, text binary, lowest long")
+    return blocks.mapInArrow(read, "block long, start long, piece long, anchor long, text binary, lowest long")
 
 
 def suffix_order(data: np.ndarray) -> np.ndarray:
@@ -297,43 +379,50 @@ def earliest_owners(pieces: DataFrame) -> DataFrame:
         if names:
             yield owners()
 
-    different = (pieces.where("text is not null").repartition("anchor").groupBy("anchor", "piece")
-                 .agg(F.min("text").alias("text"), F.min("lowest").alias("lowest")))
-    return different.sortWithinPartitions("anchor").mapInArrow(compare, "piece long, first long, end long, owner long")
+    return (pieces.where("text is not null").select("anchor", "piece", "text", "lowest").repartition("anchor")
+            .sortWithinPartitions("anchor").mapInArrow(compare, "piece long, first long, end long, owner long"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """``doc_id, text, n_bytes, n_removed, n_spans, kept`` per row of ``docs``; ``kept`` holds the remaining bytes.
+    """``doc_id, n_bytes, n_removed, n_spans, kept`` per row of ``docs``; ``kept`` holds the remaining bytes.
 
     A byte goes if a string of ``LENGTH`` bytes around it also occurs in a document with a smaller id. NULL texts are
     empty, rows with the same id take nothing from each other, and a NULL id counts as the smallest.
     """
     shares = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = stored(packed_blocks(docs), "text-blocks")
-    pieces = stored(shared_pieces(blocks, anchors_in_blocks(blocks, shares), shares), "shared-pieces")
+    blocks = stored(packed_blocks(docs), "blocks")
+    blocks = stored(with_marks(blocks, shares), "marked-blocks")
+    blocks = stored(with_claims(blocks, shares), "claimed-blocks")
+    pieces = stored(varied_pieces(blocks, shares), "varied-pieces")
     spans = (pieces.select("block", "start", "piece").join(earliest_owners(pieces), "piece").groupBy("block")
              .agg(F.collect_list(F.struct((F.col("start") + F.col("first")).alias("start"),
                                           (F.col("start") + F.col("end")).alias("end"), "owner")).alias("spans")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = Hasher()
         for batch in batches:
-            for i, (_, doc_ids, sizes, data) in enumerate(unpacked(batch)):
-                ends = np.cumsum(sizes)
-                edges = np.zeros(len(data) + 1, np.int64)
-                if batch["spans"][i].is_valid:
-                    start, end, owner = (c.to_numpy() for c in batch["spans"][i].values.flatten())
-                    taken = owner < doc_ids[np.searchsorted(ends, start, side="right")]
-                    np.add.at(edges, start[taken], 1)
-                    np.add.at(edges, end[taken] + LENGTH - 1, -1)
+            spans = batch["spans"]
+            for i, row in enumerate(batch.drop_columns(["spans"]).to_pylist()):
+                block = Block(hasher, row, shares)
+                owner, state, _ = claimed(block, row)
+                alike = np.flatnonzero(state == 0)
+                found = [(block.starts[alike], (block.starts + block.lengths)[alike], owner[alike])]
+                if spans[i].is_valid:
+                    found.append(tuple(c.to_numpy() for c in spans[i].values.flatten()))
+                start, end, owner = map(np.concatenate, zip(*found))
+                taken = owner < block.owners(start)
+                edges = (np.bincount(start[taken], minlength=len(block.data) + 1)
+                         - np.bincount(end[taken] + LENGTH - 1, minlength=len(block.data) + 1))
                 gone = np.cumsum(edges[:-1]) > 0
                 rows = []
-                for doc_id, size, end in zip(doc_ids.tolist(), sizes.tolist(), ends.tolist()):
+                for doc_id, size, end in zip(row["doc_ids"], row["sizes"], block.ends.tolist()):
                     out = gone[end - size:end]
                     rows.append((None if doc_id == NO_ID else doc_id, size, int(out.sum()),
                                  int(np.count_nonzero(np.diff(out.view(np.int8), prepend=0) == 1)),
-                                 data[end - size:end][~out].tobytes()))
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows))),
-                                                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+                                 block.data[end - size:end][~out].tobytes()))
+                names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, list(zip(*rows))[:4]), pa.array(
+                    [r[4] for r in rows], pa.binary())], names)
 
     return blocks.join(spans, "block", "left").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
