@@ -1,8 +1,9 @@
 """Spelling variants: rare words beside the frequent word that they differ from by one character.
 
 Of two such words, the shorter one is divided into two chunks. One edit spoils at most one of them, so the longer word
-has the other among its grams, no more than one place away. Words are joined on chunk, gram and place, and compared in
-full. A chunk is half as long as its word, which keeps the words with a common chunk few.
+has the other among its grams: the first at its own place, the second as many places later as the word is longer, one at
+most. Words are joined on chunk, gram, place and length, and compared in full. A chunk is half as long as its word,
+which keeps the words with a common chunk few.
 """
 
 from __future__ import annotations
@@ -55,23 +56,22 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 def near_words(words: DataFrame) -> DataFrame:
     """``word, near``: all pairs of words that differ by one inserted, deleted or replaced character, both ways."""
-    def gram(start: Column, size: Column, place: Column) -> Column:
-        return F.struct(F.substring("word", start + 1, size).alias("gram"), size.alias("size"), place.alias("place"))
+    def gram(start: Column, size: Column, place: Column, length: Column) -> Column:
+        return F.struct(F.substring("word", start + 1, size).alias("gram"), place.alias("place"), length.alias("length"))
 
     length = F.length("word")
     half = F.floor(length / 2).cast("int")
-    # The shorter word's two chunks, each at its own place and one to either side.
     chunks = words.select(F.col("word").alias("short"), F.explode(F.array(*(
-        gram(start, half, start + shift) for start in (F.lit(0), half) for shift in (-1, 0, 1)))).alias("at"))
-    # All grams of the longer word that are as long as the chunks of words of its length or one less.
-    sizes = F.array_distinct(F.array(half, F.floor((length - 1) / 2).cast("int")))
+        part for longer in (0, 1) for part in (gram(F.lit(0), half, F.lit(0), length + longer),
+                                               gram(half, length - half, half + longer, length + longer))))).alias("at"))
+    # All grams of the longer word that are as long as a chunk of a word of its length or one less.
+    sizes = F.array(F.floor((length - 1) / 2).cast("int"), F.floor((length + 1) / 2).cast("int"))
     grams = words.select("word", length.alias("length"), F.explode(sizes).alias("size")).select(
-        F.col("word").alias("long"), F.explode(F.transform(
-            F.sequence(F.lit(0), F.col("length") - F.col("size")), lambda p: gram(p, F.col("size"), p))).alias("at"))
-    more = F.length("long") - F.length("short")
-    pairs = (chunks.join(grams, "at")
-             .where(((more == 1) | ((more == 0) & (F.col("short") < F.col("long"))))
-                    & (F.levenshtein("short", "long", 1) == 1)).select("short", "long").distinct())
+        F.col("word").alias("long"), F.explode(F.transform(F.sequence(F.lit(0), F.col("length") - F.col("size")),
+                                                           lambda p: gram(p, F.col("size"), p, F.col("length")))).alias("at"))
+    longer = F.length("long") > F.length("short")
+    pairs = (chunks.join(grams, "at").where((longer | (F.col("short") < F.col("long")))
+                                            & (F.levenshtein("short", "long", 1) == 1)).select("short", "long").distinct())
     return pairs.select(F.explode(F.array(F.struct(F.col("short").alias("word"), F.col("long").alias("near")),
                                           F.struct(F.col("long").alias("word"), F.col("short").alias("near")))).alias("p")
                         ).select("p.*")
