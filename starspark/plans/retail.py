@@ -81,9 +81,10 @@ def sales_lines(spark: SparkSession, root: str) -> DataFrame:
 # Mining preparation
 
 
-def build_mining_prep(spark: SparkSession, root: str, as_of: dt.date = AGE_AS_OF) -> DataFrame:
-    """Online sales lines with category, model, customer region, age and income band, calendar and fiscal period."""
-    h = headers(spark, root).where(F.col("onlineorderflag")).select("salesorderid", "customerid", "orderdate")
+def online_lines(spark: SparkSession, root: str, as_of: dt.date = AGE_AS_OF) -> DataFrame:
+    """Numbered online order lines joined with their order, categorised product and customer."""
+    h = table(spark, root, "order_headers").where(F.col("onlineorderflag")).select(
+        "salesorderid", "customerid", "orderdate").dropDuplicates(["salesorderid"])
     lines = numbered_lines(details(spark, root))
     products = table(spark, root, "products").where(F.col("category").isNotNull()).select(
         "productid", "category", F.coalesce("model_name", "name").alias("model"))
@@ -95,8 +96,12 @@ def build_mining_prep(spark: SparkSession, root: str, as_of: dt.date = AGE_AS_OF
         "customerid", F.col("territory_group").alias("region"),
         age_years(F.col("d.birthdate"), as_of).alias("age"),
         income_band(F.col("d.yearlyincome")).alias("incomegroup"))
-    joined = lines.join(h, "salesorderid").join(products, "productid").join(customers, "customerid")
-    return joined.select(
+    return lines.join(h, "salesorderid").join(products, "productid").join(customers, "customerid")
+
+
+def build_mining_prep(spark: SparkSession, root: str, as_of: dt.date = AGE_AS_OF) -> DataFrame:
+    """Online sales lines with category, model, customer region, age and income band, calendar and fiscal period."""
+    return online_lines(spark, root, as_of).select(
         "category", "model", F.col("customerid").cast("long"), "region", F.col("age").cast("int"), "incomegroup",
         F.year("orderdate").cast("int").alias("calendaryear"), fiscal_year("orderdate").alias("fiscalyear"),
         F.month("orderdate").cast("int").alias("month"), order_number("salesorderid").alias("ordernumber"),
