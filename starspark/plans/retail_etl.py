@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starspark.functions.scalars import date_key, order_number, threshold_flag
+from starspark.functions.scalars import date_key, map_values, order_number, strip_text, threshold_flag
 from starspark.operators.keys import lookup_table, surrogate_keys
 from starspark.operators.quality import check_foreign_keys, fail_if_any
 from starspark.plans.retail import build_people_current, dedupe_lines, dim_sales_territory_frame, numbered_lines
@@ -66,8 +66,27 @@ def build_dim_department_group(groups: DataFrame, group_column: str) -> DataFram
 
 
 def dim_department_group(spark: SparkSession, root: str) -> DataFrame:
-    """Organisation groups of the sales staff (territory groups) as a group dimension."""
-    return build_dim_department_group(table(spark, root, "sales_staff"), "territory_group")
+    """The groups of the departments, without their parents."""
+    return build_dim_department_group(table(spark, root, "departments"), "groupname")
+
+
+def build_department_tree(departments: DataFrame) -> DataFrame:
+    """Department groups, named by a department or as a parent, each with the key of its parent group.
+
+    A group whose departments name several parents takes the smallest name.
+    """
+    groups = departments.select(F.col("groupname").alias("name"), F.col("parentgroupname").alias("parent"))
+    names = groups.unionByName(groups.select(F.col("parent").alias("name"), F.lit(None).cast("string").alias("parent")))
+    keyed = surrogate_keys(names.where("name is not null").groupBy("name").agg(F.min("parent").alias("parent")), ["name"],
+                           "key").withColumn("key", F.col("key").cast("int"))
+    parents = keyed.select(F.col("name").alias("parent"), F.col("key").alias("parentdepartmentgroupkey"))
+    return keyed.join(parents, "parent", "left").select(
+        F.col("key").alias("departmentgroupkey"), "parentdepartmentgroupkey", F.col("name").alias("departmentgroupname"))
+
+
+def department_group_dimension(spark: SparkSession, root: str) -> DataFrame:
+    return load_replace(build_department_tree(table(spark, root, "departments")),
+                        table_path(spark, "retail", "dimdepartmentgroup"))
 
 
 def dim_sales_territory(spark: SparkSession, root: str) -> DataFrame:
@@ -195,23 +214,24 @@ CULTURE_NAMES = {
 }
 
 
-def build_fact_product_description(products: DataFrame, model_culture: DataFrame, descriptions: DataFrame,
+def build_fact_product_description(products: DataFrame, descriptions: DataFrame,
                                    culture_names: dict[str, str] = CULTURE_NAMES) -> DataFrame:
-    """Product x (model, culture) bridge x description: one row per product and culture with the language name.
+    """One row per product and description of its model, with the language's name.
 
-    Culture ids are blank-padded, so they are stripped before the recode; an unmapped culture fails the load,
-    listing the ids.
+    Culture ids are blank-padded, so they are stripped first. Cultures without a name fail the load, which lists them all;
+    descriptions of models that no product has don't count.
     """
-    from starspark.functions.scalars import map_values, strip_text
-    from starspark.operators.quality import fail_if_any
-
-    bridge = model_culture.select("productmodelid", "productdescriptionid",
-                                  strip_text("cultureid").alias("cultureid"))
-    joined = (products.select("productid", "productmodelid").join(bridge, "productmodelid")
-              .join(descriptions.select("productdescriptionid", "description"), "productdescriptionid"))
-    named = joined.select("productid", "cultureid", map_values("cultureid", culture_names).alias("culturename"),
-                          "description")
-    unmapped = named.where(F.col("culturename").isNull()).select("cultureid").distinct()
-    fail_if_any(unmapped, "unmapped culture ids")
-    return named.select(F.col("productid").alias("productkey"), "culturename",
-                        F.col("description").alias("productdescription"))
+    texts = descriptions.dropDuplicates(["productdescriptionid"]).withColumn("cultureid", strip_text("cultureid"))
+    joined = products.where("productmodelid is not null").select(
+        F.col("productid").alias("productkey"), "productmodelid").distinct().join(texts, "productmodelid").select(
+        "productkey", "cultureid", map_values("cultureid", culture_names).alias("culturename"),
+        F.col("description").alias("productdescription"))
+    unmapped = joined.where("culturename is null").select("cultureid").distinct()
+    fail_if_any(unmapped, "unmapped culture ids", shown=1000)
+    return joined.drop("cultureid")
+
+
+def product_description_fact(spark: SparkSession, root: str) -> DataFrame:
+    return load_replace(build_fact_product_description(table(spark, root, "products"),
+                                                       table(spark, root, "product_descriptions")),
+                        table_path(spark, "retail", "factproductdescription"))

@@ -379,9 +379,24 @@ UNION ALL SELECT 'people', c, n, l FROM (
   UNION ALL SELECT 'middlename', 0, count(*) FILTER (WHERE length(middlename) > 50) FROM people)"""
 
 DIM_DEPARTMENT_GROUP_SQL = """
-SELECT CAST(row_number() OVER (ORDER BY territory_group) AS INTEGER) AS departmentgroupkey,
-       CAST(NULL AS INTEGER) AS parentdepartmentgroupkey, territory_group AS departmentgroupname
-FROM (SELECT DISTINCT territory_group FROM sales_staff WHERE territory_group IS NOT NULL)"""
+SELECT CAST(row_number() OVER (ORDER BY groupname) AS INTEGER) AS departmentgroupkey,
+       CAST(NULL AS INTEGER) AS parentdepartmentgroupkey, groupname AS departmentgroupname
+FROM (SELECT DISTINCT groupname FROM departments)"""
+
+DEPARTMENT_GROUP_DIMENSION_SQL = """
+WITH n AS (SELECT name, row_number() OVER (ORDER BY name) AS k FROM (
+             SELECT groupname AS name FROM departments UNION SELECT parentgroupname FROM departments
+             WHERE parentgroupname IS NOT NULL))
+SELECT k AS departmentgroupkey,
+       (SELECT p.k FROM n p WHERE p.name = (SELECT min(parentgroupname) FROM departments WHERE groupname = n.name))
+         AS parentdepartmentgroupkey, name AS departmentgroupname
+FROM n"""
+
+PRODUCT_DESCRIPTION_FACT_SQL = """
+SELECT productid AS productkey, CASE trim(cultureid) WHEN 'zh-cht' THEN 'Traditional Chinese' WHEN 'fr' THEN 'French'
+         WHEN 'ar' THEN 'Arabic' WHEN 'he' THEN 'Hebrew' WHEN 'th' THEN 'Thai' WHEN 'en' THEN 'English' END AS culturename,
+       description AS productdescription
+FROM products JOIN (SELECT DISTINCT ON (productdescriptionid) * FROM product_descriptions) USING (productmodelid)"""
 
 _TRAITS = f"WITH t AS ({TARGET_MAIL_SQL}) "
 
@@ -417,6 +432,8 @@ GROUP BY ALL"""
 ORACLES.update({
     "required_fields_check": REQUIRED_FIELDS_CHECK_SQL,
     "dim_department_group": DIM_DEPARTMENT_GROUP_SQL,
+    "department_group_dimension": DEPARTMENT_GROUP_DIMENSION_SQL,
+    "product_description_fact": PRODUCT_DESCRIPTION_FACT_SQL,
     "customer_trait_baskets": CUSTOMER_TRAIT_BASKETS_SQL,
     "income_band_baskets": INCOME_BAND_BASKETS_SQL,
     "frequent_items": FREQUENT_ITEMS_SQL,

@@ -33,12 +33,6 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType | str, sep
     return df.select(*columns) if columns else df
 
 
-def read_csv_inferred(spark: SparkSession, path: str, names: Sequence[str] | None = None, header: bool = True) -> DataFrame:
-    """Read a CSV inferring column types; ``names`` renames the columns by position."""
-    df = spark.read.option("header", header).option("inferSchema", True).csv(path)
-    return df.toDF(*names) if names else df
-
-
 def write_delimited(df: DataFrame, path: str, header: bool, sep: str = ",") -> None:
     """Write delimited text that ``read_csv_typed`` reads back value for value (NULL as an empty field)."""
     (df.write.mode("overwrite").option("header", header).option("sep", sep).option("quote", '"')

@@ -51,13 +51,13 @@ def test_profile(spark):
 def test_product_description_fact_fails_on_unmapped_culture(spark):
     from starspark.plans.retail_etl import build_fact_product_description
 
-    products = spark.createDataFrame([(1, 10), (2, 10), (3, 11)], "productid int, productmodelid int")
-    bridge = spark.createDataFrame([(10, 100, "en    "), (10, 101, "fr    "), (11, 102, "zh-cht")],
-                                   "productmodelid int, productdescriptionid int, cultureid string")
-    text = spark.createDataFrame([(100, "Light"), (101, "Léger"), (102, "輕")], "productdescriptionid int, description string")
-    got = sorted(tuple(r) for r in build_fact_product_description(products, bridge, text).collect())
+    products = spark.createDataFrame([(1, 10), (2, 10), (3, 11), (4, None)], "productid int, productmodelid int")
+    texts = spark.createDataFrame([(10, 100, "en    ", "Light"), (10, 101, "fr    ", "Léger"), (10, 101, "fr    ", "Léger"),
+                                   (11, 102, "zh-cht", "輕"), (99, 103, "xx    ", "?")],
+                                  "productmodelid int, productdescriptionid int, cultureid string, description string")
+    got = sorted(tuple(r) for r in build_fact_product_description(products, texts).collect())
     assert got == [(1, "English", "Light"), (1, "French", "Léger"), (2, "English", "Light"), (2, "French", "Léger"),
                    (3, "Traditional Chinese", "輕")]
-    bad = bridge.unionByName(spark.createDataFrame([(11, 100, "xx    ")], bridge.schema))
-    with pytest.raises(DataQualityError):
-        build_fact_product_description(products, bad, text)
+    bad = texts.unionByName(spark.createDataFrame([(11, 104, "xx    ", "?"), (11, 105, "EN", "?")], texts.schema))
+    with pytest.raises(DataQualityError, match="(?s)(xx.*EN|EN.*xx)"):
+        build_fact_product_description(products, bad)
