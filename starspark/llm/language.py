@@ -7,7 +7,6 @@ scored by two matrix products.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,7 +26,6 @@ LEARNED_PER_LANGUAGE, LANDMARKS_PER_LANGUAGE = 400, 32
 #: Texts scored at once.
 ROWS = 256
 RIDGE = 1e-2
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def presence(texts: list[str | None]) -> np.ndarray:
@@ -64,7 +62,7 @@ class LanguageModel:
             scores = self.scores(texts) if self.languages else np.full((len(texts), 1), 0.0)
             names = self.languages or [UNKNOWN]
             for text, row in zip(texts, scores):
-                known = bool(text and LETTER.search(text))
+                known = any(map(str.isalpha, text or ""))
                 languages.append(names[int(row.argmax())] if known else UNKNOWN)
                 best.append(float(np.clip(row.max(), 0, 1)) if known else 0.0)
         return languages, np.array(best, np.float64)

@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starspark.llm import chat, decontamination, language, mixing, neighbours, quality, similarity, templates, tokens, warc
@@ -194,6 +195,13 @@ def test_chat_text_is_read_back_exactly(spark):
     assert digests[3] == (2, 10, hashlib.sha256(b"firstlater").hexdigest())
 
 
+def test_only_letters_make_a_language_known():
+    model = language.fit(language.presence(["some words", "des mots"]), ["en", "fr"])
+    names, scores = model.predict(pa.array(["½ ² 12_!", "", None, "some words", "ª", "字"]))
+    assert [name == "und" for name in names] == [True, True, True, False, False, False]
+    assert list(scores[:3]) == [0, 0, 0] and names[3] == "en"
+
+
 def test_language_accuracy_on_unseen_texts(spark):
     kinds = {"xa": "the of and ing tion her".split(), "xb": "der die ung sch ein keit".split()}
     rows = [(i, " ".join("".join(random.Random(i * 50 + j).choices(kinds[k], k=2)) for j in range(12)), k, "s")
