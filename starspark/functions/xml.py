@@ -16,9 +16,10 @@ XML_OPTIONS = {"ignoreNamespace": "true", "ignoreSurroundingSpaces": "false", "m
 
 # Person survey document (root IndividualSurvey).
 DEMOGRAPHICS_SCHEMA = (
-    "struct<TotalPurchaseYTD: string, DateFirstPurchase: string, BirthDate: string, MaritalStatus: string, "
-    "YearlyIncome: string, Gender: string, TotalChildren: string, NumberChildrenAtHome: string, Education: string, "
-    "Occupation: string, HomeOwnerFlag: string, NumberCarsOwned: string, CommuteDistance: string>")
+    "struct<TotalPurchaseYTD: array<string>, DateFirstPurchase: array<string>, BirthDate: array<string>, "
+    "MaritalStatus: array<string>, YearlyIncome: array<string>, Gender: array<string>, TotalChildren: array<string>, "
+    "NumberChildrenAtHome: array<string>, Education: array<string>, Occupation: array<string>, "
+    "HomeOwnerFlag: array<string>, NumberCarsOwned: array<string>, CommuteDistance: array<string>>")
 
 # Additional contact information (root AdditionalContactInfo); every element may repeat.
 CONTACT_SCHEMA = (
@@ -65,24 +66,49 @@ def first(arr: Column) -> Column:
     return F.get(arr, 0)
 
 
+# Stands for an escaped "<" while markup is told from text; Unicode reserves this code point for internal use.
+_LESS_THAN = "\ufdd0"
+
+
+def hide_escaped_less_than(c: str | Column) -> Column:
+    """The document with each escaped ``<`` of its text replaced, so that text inside kept markup stays text."""
+    return F.regexp_replace(c, r"&(?:lt|#0*60|#x0*3[cC]);", _LESS_THAN)
+
+
+def show_escaped_less_than(c: Column) -> Column:
+    return F.translate(c, _LESS_THAN, "<")
+
+
+def without_comments(c: str | Column) -> Column:
+    return F.regexp_replace(c, r"(?s)<!--.*?-->", "")
+
+
+def leading_text(document: Column, element: str = r"[\w.-]+") -> Column:
+    """Raw text between the start tag of each ``element`` (a pattern; any, unless given) and whatever markup follows,
+    in document order. The document holds no comments."""
+    return F.regexp_extract_all(document, F.lit(
+        rf"(?s)<(?:[\w.-]+:)?{element}(?=[\s/>])[^>]*>((?:[^<]++|<!\[CDATA\[.*?\]\]>)*+)"), F.lit(1))
+
+
 def demographics_fields(c: str | Column) -> Column:
-    """Typed person survey fields (lower-case names); a missing element or malformed document gives NULL."""
+    """Typed person survey fields (lower-case names); a missing element or malformed document gives NULL, and the
+    first of repeated elements counts."""
     d = parse_xml(c, DEMOGRAPHICS_SCHEMA)
-    flag = d["HomeOwnerFlag"]
+    flag = first(d["HomeOwnerFlag"])
     return F.struct(
-        try_cast(d["TotalPurchaseYTD"], "decimal(19,4)").alias("totalpurchaseytd"),
-        xml_date(d["DateFirstPurchase"]).alias("datefirstpurchase"),
-        xml_date(d["BirthDate"]).alias("birthdate"),
-        d["MaritalStatus"].alias("maritalstatus"),
-        try_cast(d["YearlyIncome"], "int").alias("yearlyincome"),
-        d["Gender"].alias("gender"),
-        try_cast(d["TotalChildren"], "int").alias("totalchildren"),
-        try_cast(d["NumberChildrenAtHome"], "int").alias("numberchildrenathome"),
-        d["Education"].alias("education"),
-        d["Occupation"].alias("occupation"),
+        try_cast(first(d["TotalPurchaseYTD"]), "decimal(19,4)").alias("totalpurchaseytd"),
+        xml_date(first(d["DateFirstPurchase"])).alias("datefirstpurchase"),
+        xml_date(first(d["BirthDate"])).alias("birthdate"),
+        first(d["MaritalStatus"]).alias("maritalstatus"),
+        try_cast(first(d["YearlyIncome"]), "int").alias("yearlyincome"),
+        first(d["Gender"]).alias("gender"),
+        try_cast(first(d["TotalChildren"]), "int").alias("totalchildren"),
+        try_cast(first(d["NumberChildrenAtHome"]), "int").alias("numberchildrenathome"),
+        first(d["Education"]).alias("education"),
+        first(d["Occupation"]).alias("occupation"),
         F.when(flag == "1", True).when(flag == "0", False).otherwise(try_cast(flag, "boolean")).alias("homeownerflag"),
-        try_cast(d["NumberCarsOwned"], "int").alias("numbercarsowned"),
-        d["CommuteDistance"].alias("commutedistance"),
+        try_cast(first(d["NumberCarsOwned"]), "int").alias("numbercarsowned"),
+        first(d["CommuteDistance"]).alias("commutedistance"),
     )
 
 

@@ -409,9 +409,10 @@ def medal_scoped_distinct(spark: SparkSession, root: str) -> DataFrame:
                                              F.count(F.lit(1)).cast("long").alias("countries"))
 
 
-def approx_distinct_athletes_by_country(spark: SparkSession, root: str, rsd: float = 0.0025) -> DataFrame:
-    """HyperLogLog++ estimate of distinct athlete names per reported country, combined map-side per task."""
+def approx_distinct_athletes_by_country(spark: SparkSession, root: str, lg_buckets: int = 16) -> DataFrame:
+    """Estimated number of distinct athlete names per reported country. Each task sums its names up in sketches of at
+    most 2 ** ``lg_buckets`` buckets, which stay small for countries with few names."""
     medals = table(spark, root, "medal_results")
     return medals.groupBy("country_name").agg(
-        F.approx_count_distinct("athlete_full_name", rsd).cast("long").alias("athletes"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("athlete_full_name", lg_buckets)).cast("long").alias("athletes"))
 

@@ -19,7 +19,7 @@ from starspark.sources.writers import path_exists
 
 # Layout version of the stream state and targets; bumped when a job's stateful plan changes, because a checkpoint
 # cannot be resumed by a different plan.
-STATE_VERSION = "v2"
+STATE_VERSION = "v3"
 
 
 def _tag(source: str) -> str:
@@ -54,17 +54,24 @@ def _run(query_builder, checkpoint: str) -> None:
 def order_lines_stream_load(spark: SparkSession, source: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
     """Append streamed order lines to the line table, each ``salesorderdetailid`` once; returns the table.
 
-    The stream keeps the keys it has loaded in its state store, so a batch emits only keys never seen before and
-    the target is never re-read. Each batch's rows are written to their own ``batch_id`` folder with overwrite, so
-    a batch replayed after a failure rewrites the same rows instead of adding them again.
+    A batch adds only keys that the table does not hold yet, and of the table only the keys are read for that. Each
+    batch's rows are written to their own ``batch_id`` folder with overwrite, and that folder is left out of the
+    comparison, so a batch replayed after a failure rewrites the same rows instead of adding or losing any.
     """
+    key = "salesorderdetailid"
     target = _target(spark, "order_lines", source)
     columns = [f.name for f in schema.fields]
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*columns).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+        new = batch.dropDuplicates([key])
+        if path_exists(spark, target):
+            stored = StructType([schema[key]]).add("batch_id", "long")
+            loaded = (batch.sparkSession.read.schema(stored).parquet(target)
+                      .where(F.col("batch_id") != batch_id).select(F.col(key).alias("_loaded")))
+            new = new.join(loaded, F.col(key).eqNullSafe(F.col("_loaded")), "left_anti")
+        new.select(*columns).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
-    stream = read_stream(spark, source, schema, files_per_batch).dropDuplicates(["salesorderdetailid"])
+    stream = read_stream(spark, source, schema, files_per_batch)
     _run(stream.writeStream.foreachBatch(load_batch), stream_checkpoint(spark, "order_lines", source))
     if not path_exists(spark, target):
         return spark.createDataFrame([], schema)

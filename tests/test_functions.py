@@ -8,6 +8,7 @@ from starspark.functions.scalars import (age_years, date_key, fiscal_year, full_
                                          nullify_markers, strip_text, year_from_slug)
 from starspark.functions.tree import org_levels
 from starspark.functions.xml import CONTACT_SCHEMA, demographics_fields, first, parse_xml
+from starspark.plans.views import catalog_fields, instruction_steps
 
 
 def test_org_paths(spark):
@@ -53,6 +54,38 @@ def test_demographics_typed_and_malformed(spark):
     assert all(v is None for v in rows[2])
 
 
+def test_first_of_repeated_survey_elements_counts(spark):
+    # Survey document made up for the test.
+    doc = "<IndividualSurvey><Gender>F</Gender><YearlyIncome>1</YearlyIncome><Gender>M</Gender></IndividualSurvey>"
+    df = spark.createDataFrame([(doc,)], "d string")
+    found = df.select(demographics_fields("d").alias("x")).first().x
+    assert (found.gender, found.yearlyincome, found.education) == ("F", 1, None)
+
+
+def test_summary_loses_markup_but_no_text(spark):
+    # Catalogue documents made up for the test.
+    doc = ('<ProductDescription xmlns="urn:c" xmlns:h="urn:h"><Summary><h:p>Al &lt;3 <h:b>you</h:b> &gt; me &#60;</h:p>'
+           '</Summary><Specifications><Color>a &lt; b</Color></Specifications></ProductDescription>')
+    df = spark.createDataFrame([(1, "m", doc), (2, "n", None)],
+                               "productmodelid int, model_name string, catalogdescription string")
+    found = {r.productmodelid: (r.summary, r.color, r.style) for r in catalog_fields(df).collect()}
+    assert found == {1: ("Al <3 you > me <", "a < b", None), 2: (None, None, None)}
+
+
+def test_instruction_text_counts_only_before_the_first_child(spark):
+    # Work instructions made up for the test.
+    before = ('<?xml version="1.0"?><root xmlns="urn:i">intro <!-- <Location>no</Location> --><Location LocationID="1">'
+              'here <step>a</step> there <step>b</step></Location><Location LocationID="2"/>'
+              '<Location LocationID="3"><step>c</step>late</Location></root>')
+    after = '<root><Location LocationID="4"> <step>d</step></Location>outro</root>'
+    df = spark.createDataFrame([(1, "m", before), (2, "n", after), (3, "o", None)],
+                               "productmodelid int, model_name string, instructions string")
+    found = sorted((r.locationid, r.step_position, r.instructions, r.location_text, r.step)
+                   for r in instruction_steps(df).collect())
+    assert found == [(1, 1, "intro ", "here ", "a"), (1, 2, "intro ", "here ", "b"), (3, 1, "intro ", None, "c"),
+                     (4, 1, None, None, "d")]
+
+
 def test_contact_first_elements(spark):
     # Contact document made up for the test.
     doc = ('<AdditionalContactInfo xmlns="urn:c" xmlns:act="urn:t"><act:telephoneNumber><act:number>1</act:number>'

@@ -35,6 +35,19 @@ def test_order_lines_append_only_new_keys(spark, tmp_path):
     assert os.path.isdir(folder)
 
 
+def test_order_lines_compare_with_the_table_itself(spark, tmp_path, monkeypatch):
+    lines = spark.createDataFrame([(1, 10), (2, 11), (2, None)], "salesorderid long, salesorderdetailid long")
+    folder = str(tmp_path / "lines")
+    lines.coalesce(1).write.parquet(folder)
+    assert loads.order_lines_stream_load(spark, folder, lines.schema).count() == 3
+    # A stream that has lost its progress reads everything again, here together with one more line.
+    monkeypatch.setattr(loads, "stream_checkpoint", lambda *_: str(tmp_path / "fresh"))
+    spark.createDataFrame([(3, 12), (2, 11)], lines.schema).coalesce(1).write.mode("append").parquet(folder)
+    for _ in range(2):
+        out = loads.order_lines_stream_load(spark, folder, lines.schema).collect()
+        assert sorted((r.salesorderid, r.salesorderdetailid or 0) for r in out) == [(1, 10), (2, 0), (2, 11), (3, 12)]
+
+
 def test_daily_sales_counts_late_rows(spark, tmp_path):
     import datetime as dt
     import decimal
