@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starspark.operators.quality import check_foreign_keys, check_not_null, check_rules, check_unique, profile_table
 from starspark.plans.retail import build_people_current
 from starspark.session import reliable_checkpoint, table, table_path
+from starspark.sources.writers import load_replace
 
 OLYMPIC_TABLES = ["medal_results", "games_hosts", "country_continents", "country_indicators", "life_expectancy"]
 RETAIL_TABLES = ["order_headers", "order_details", "order_reasons", "people", "products", "sales_staff",
@@ -139,7 +140,7 @@ def cancel_orders_cascade(spark: SparkSession, root: str, cancelled_status: int
         flagged = df.join(cancelled.withColumn("_ss_cancel", F.lit(True)), "salesorderid", "left")
         flagged = reliable_checkpoint(flagged)
         kept = flagged.where(F.col("_ss_cancel").isNull()).select(*df.columns)
-        kept.write.mode("overwrite").parquet(table_path(spark, "retail", f"{name}_kept"))
+        load_replace(kept, table_path(spark, "retail", f"{name}_kept"))
         counts = flagged.agg(F.count_if(F.col("_ss_cancel").isNotNull()).cast("long").alias("rows_deleted"),
                              F.count_if(F.col("_ss_cancel").isNull()).cast("long").alias("rows_kept"))
         rows.append(counts.select(F.lit(name).alias("table_name"), "*"))

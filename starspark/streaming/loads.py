@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starspark.session import table_path, warehouse_dir
-from starspark.sources.writers import path_exists
+from starspark.sources.writers import load_replace, path_exists, read_current
 
 
 # Layout version of the stream state and targets; bumped when a job's stateful plan changes, because a checkpoint
@@ -80,7 +80,7 @@ def order_lines_stream_load(spark: SparkSession, source: str, schema: StructType
 
 def _write_state(target: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        load_replace(batch, target)
     return write
 
 
@@ -88,7 +88,8 @@ def daily_sales_stream(spark: SparkSession, source: str, schema: StructType, fil
     """Running daily order counts and subtotals; a late row still updates its own day.
 
     Orders are de-duplicated on ``salesorderid`` in the stream state, and the per-day aggregate has no watermark,
-    so a row arriving after later days is never dropped. The complete result is rewritten after each batch.
+    so a row arriving after later days is never dropped. Each batch stores the complete result as a
+    new version, so readers never meet half a result.
     """
     target = _target(spark, "daily_sales", source)
     stream = read_stream(spark, source, schema, files_per_batch)
@@ -98,7 +99,7 @@ def daily_sales_stream(spark: SparkSession, source: str, schema: StructType, fil
         F.sum("totaldue").cast("decimal(29,4)").alias("totaldue"))
     _run(daily.writeStream.outputMode("complete").foreachBatch(_write_state(target)),
          stream_checkpoint(spark, "daily_sales", source))
-    return spark.read.parquet(target)
+    return read_current(spark, target)
 
 
 def medal_tally_stream(spark: SparkSession, source: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
@@ -108,5 +109,5 @@ def medal_tally_stream(spark: SparkSession, source: str, schema: StructType, fil
     tally = stream.groupBy("country_name", "medal_type").agg(F.count(F.lit(1)).alias("medals"))
     _run(tally.writeStream.outputMode("complete").foreachBatch(_write_state(target)),
          stream_checkpoint(spark, "medal_tally", source))
-    return spark.read.parquet(target)
+    return read_current(spark, target)
 

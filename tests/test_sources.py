@@ -4,6 +4,8 @@ import datetime as dt
 import decimal
 import os
 
+from pyspark.sql import functions as F
+
 from starspark.sources.files import read_csv_typed, split_rejects, write_delimited
 from starspark.sources.legacy import ingest_legacy_export
 
@@ -46,3 +48,18 @@ def test_legacy_export(spark, tmp_path):
     (folder / "part1.csv").write_bytes(text.encode("utf-16-le"))
     got = ingest_legacy_export(spark, str(folder), schema).orderBy("productid").collect()
     assert [tuple(r) for r in got] == rows
+
+
+def test_legacy_export_is_shared_by_tasks(spark, tmp_path):
+    rows = [(i, f"näme {i}\r\n€ 字" * (i % 5 + 1)) for i in range(300)]
+    text = "\ufeff" + "".join(f"{i}+|{name}&|\r\n" for i, name in rows)
+    (tmp_path / "export.csv").write_bytes(text.encode("utf-16-le"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1001")
+    try:
+        got = ingest_legacy_export(spark, str(tmp_path), "id int, name string")
+        places = got.select("*", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((r.id, r.name) for r in places) == rows
+    assert len({r.task for r in places}) > 1
