@@ -118,7 +118,9 @@ def fact_sales_reason(spark: SparkSession, root: str) -> DataFrame:
 def build_fact_order_enrichment(headers: DataFrame, details: DataFrame, high_value: int = 8000) -> DataFrame:
     """Each distinct order line with its order's mean discount, processing time and a high-value flag."""
     lines = numbered_lines(dedupe_lines(details))
-    avg_disc = lines.groupBy("salesorderid").agg(F.avg(F.col("unitpricediscount").cast("double")).alias("average_discount"))
+    # Discounts are summed up as decimals, so the mean does not depend on the order in which tasks finish.
+    avg_disc = lines.groupBy("salesorderid").agg(F.try_divide(
+        F.sum("unitpricediscount").cast("double"), F.count("unitpricediscount")).alias("average_discount"))
     h = headers.dropDuplicates(["salesorderid"]).select(
         "salesorderid", (F.col("shipdate") - F.col("orderdate")).alias("order_processing_duration"),
         threshold_flag("totaldue", high_value).alias("is_high_value_order"))
