@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,9 @@ DIMENSIONS = 8
 #: Chance that a true neighbour is found before the search stops.
 CONFIDENCE = 0.98
 #: Vectors the upper levels are fitted on, and vectors in a cell, leaf and chunk of queries, about.
-SAMPLE, CELL_ROWS, LEAF_ROWS, QUERY_ROWS = 20_000, 16_384, 64, 4_096
+SAMPLE, CELL_ROWS, LEAF_ROWS, QUERY_ROWS = 100_000, 16_384, 64, 4_096
+#: Pairs of a query and a cell that a task looks at together, at most.
+OPEN_CELLS = 1 << 18
 
 
 def chi_square(x: np.ndarray) -> np.ndarray:
@@ -59,15 +62,19 @@ class Cells:
             node = 2 * node + (points[np.arange(len(points)), self.axis[node]] > self.at[node])
         return node
 
-    def distances(self, point: np.ndarray) -> np.ndarray:
-        """Least squared distance from a point to each cell, by the splits above it."""
-        gaps = np.zeros((2 * len(self.axis), DIMENSIONS))
-        for node in range(1, len(self.axis)):
-            gaps[2 * node] = gaps[2 * node + 1] = gaps[node]
-            beyond = point[self.axis[node]] - self.at[node]
-            side = 2 * node + (beyond <= 0)  # the far side
-            gaps[side, self.axis[node]] = max(gaps[side, self.axis[node]], abs(beyond))
-        return (gaps[len(self.axis):] ** 2).sum(axis=1)
+    def open_cells(self, points: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Row numbers of queries and the cells where their test doesn't hold yet; far branches are skipped."""
+        row, node, gaps = np.arange(len(points)), np.ones(len(points), np.int64), np.zeros(points.shape)
+        for _ in range(int(math.log2(len(self.axis)))):
+            axis, at = self.axis[node], np.arange(len(node))
+            beyond = points[row, axis] - self.at[node]
+            far = gaps.copy()
+            far[at, axis] = np.maximum(far[at, axis], np.abs(beyond))
+            node = np.concatenate((2 * node + (beyond > 0), 2 * node + (beyond <= 0)))
+            row, gaps = np.concatenate((row, row)), np.concatenate((gaps, far))
+            near = chi_square((gaps ** 2).sum(axis=1) / bounds[row]) < CONFIDENCE
+            row, node, gaps = row[near], node[near], gaps[near]
+        return row, node
 
 
 def fit_cells(sample: np.ndarray, length: float, rows: int, seed: int = 3) -> Cells:
@@ -148,14 +155,11 @@ def nearest(query, bound, gaps, starts, ends, vectors, k, length):
 def distinct_vectors(vectors: DataFrame, every: int) -> DataFrame:
     """``node`` (the smallest id), ``embedding`` and ``asked`` of each different vector that takes part.
 
-    Vectors that are NULL, all zero or hold a NULL or non-finite component take no part, nor do those that are not of
-    the most frequent dimension.
+    Vectors that are NULL, all zero or hold a NULL or non-finite component take no part.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     usable = vectors.where(finite & F.exists("embedding", lambda x: x != 0)).select("vec_id", "embedding")
-    sizes = usable.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return usable.where(F.size("embedding") == (sizes.n if sizes else 0)).groupBy("embedding").agg(
-        F.min("vec_id").alias("node"), F.max(F.col("vec_id") % every == 0).alias("asked"))
+    return usable.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.max(F.col("vec_id") % every == 0).alias("asked"))
 
 
 def search_nodes(nodes: DataFrame, k: int) -> DataFrame:
@@ -178,28 +182,26 @@ def search_nodes(nodes: DataFrame, k: int) -> DataFrame:
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The other cells where a query's test doesn't hold yet."""
-        first = len(cells.value.axis)
-        for batch in batches:
-            if len(batch):
-                gaps = np.array([cells.value.distances(p) for p in
-                                 cells.value.project_queries(matrix(batch["embedding"]))])
+        step = max(1, OPEN_CELLS // len(cells.value.axis))
+        for whole in batches:
+            for batch in (whole.slice(start, step) for start in range(0, len(whole), step)):
                 bounds = np.maximum(np.asarray(batch["bound"].fill_null(np.inf)), 1e-12)
-                open_ = chi_square(gaps / bounds[:, None]) < CONFIDENCE
-                open_[np.arange(len(batch)), np.asarray(batch["home"]) - first] = False
-                at, cell = np.nonzero(open_)
-                yield pa.RecordBatch.from_arrays([*batch.take(pa.array(at)).columns, pa.array(cell + first)],
+                at, cell = cells.value.open_cells(cells.value.project_queries(matrix(batch["embedding"])), bounds)
+                other = cell != np.asarray(batch["home"])[at]
+                yield pa.RecordBatch.from_arrays([*batch.take(pa.array(at[other])).columns, pa.array(cell[other])],
                                                  [*batch.schema.names, "cell"])
 
     kind = nodes.schema["embedding"].dataType.simpleString()
     placed = stored(nodes.mapInArrow(place, f"embedding {kind}, node long, asked boolean, cell long, home long"),
                     "cells")
-    chunks = max(1, math.ceil(placed.where("asked").count() / QUERY_ROWS))
-    chunk = F.pmod(F.xxhash64("node"), F.lit(chunks)).alias("chunk")
-    every_chunk = F.sequence(F.lit(0).cast("long"), F.lit(chunks - 1).cast("long"))
-    points = placed.select("cell", "node", "embedding", F.explode(every_chunk).alias("chunk"))
 
     def found(queries: DataFrame) -> DataFrame:
-        asked = queries.select("cell", "node", "embedding", "bound", chunk)
+        """Search the cells of ``queries``. Only a cell with many of them is sent to several tasks."""
+        chunks = stored(queries.groupBy("cell").agg(F.ceil(F.count("*") / QUERY_ROWS).alias("chunks")), "cell-queries")
+        asked = queries.join(chunks, "cell").select("cell", "node", "embedding", "bound",
+                                                    F.pmod(F.xxhash64("node"), "chunks").alias("chunk"))
+        points = placed.join(chunks, "cell").select(
+            *(F.col(c).alias(c) for c in ("cell", "node", "embedding")), F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).alias("chunk"))
         return stored(asked.groupBy("cell", "chunk").cogroup(points.groupBy("cell", "chunk")).applyInArrow(
             searching(cells, k), "query long, node long, score double, bound double"), "neighbours")
 
@@ -218,10 +220,13 @@ def nearest_neighbours(vectors: DataFrame, k: int = 20, every: int = 20) -> Data
     """For each vector whose ``vec_id`` is divisible by ``every``, the ``k`` others of largest inner product.
 
     ``query_id, rank, vec_id, score``; ties go to the smaller id. Equal vectors are searched and found as one and then
-    listed by id, so many copies of one cost no more. Fewer than ``k`` others give fewer rows.
+    listed by id, so many copies of one cost no more. Fewer than ``k`` others give fewer rows. Vectors of different
+    length have no inner product, so each length is searched by itself.
     """
     nodes = stored(distinct_vectors(vectors, every), "vectors")
-    found = search_nodes(nodes, k + 1)
+    size = F.size("embedding")
+    lengths = [r.n for r in nodes.select(size.alias("n")).distinct().collect()]
+    found = reduce(DataFrame.unionByName, (search_nodes(nodes.where(size == n), k + 1) for n in lengths or [0]))
     members = vectors.select("vec_id", "embedding").join(nodes.select("node", "embedding"), "embedding").drop("embedding")
     first = Window.partitionBy("node").orderBy("vec_id")
     listed = members.withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= k + 1).select("node", "vec_id")

@@ -239,6 +239,25 @@ def test_variable_length_code_round_trip():
         assert tokens.unpack_ranks(*tokens.pack_ranks(ranks[:n]), n).tolist() == ranks[:n].tolist()
 
 
+def test_neighbours_over_many_cells_and_vector_lengths(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 50)
+    monkeypatch.setattr(neighbours, "QUERY_ROWS", 5)
+    random_ = np.random.default_rng(5)
+    rows = [(i, random_.normal(size=3 if i % 40 == 0 else 12).tolist()) for i in range(800)]
+    odd = [(800, None), (820, [0.0] * 12), (840, [float("nan")] * 12), (860, [None] * 12), (880, [])]
+    vectors = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
+    found, right = neighbours.nearest_neighbours(vectors, k=10).collect(), 0
+    assert len(found) == 40 * 10
+    for i in range(0, 800, 20):
+        others = [(-float(np.dot(v, rows[i][1])), j) for j, v in rows if j != i and len(v) == len(rows[i][1])]
+        right += len({r.vec_id for r in found if r.query_id == i} & {j for _, j in sorted(others)[:10]})
+    assert right >= 0.9 * len(found)
+
+
+def test_neighbours_of_no_vectors(spark):
+    assert neighbours.nearest_neighbours(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
 def test_neighbours_equal_brute_force(spark):
     vectors = np.random.default_rng(1).standard_normal((400, 12)).round(2)
     vectors[100:150] = vectors[0]
