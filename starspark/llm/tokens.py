@@ -31,8 +31,6 @@ END_ID = 2
 BLOCK_TOKENS = 1 << 20
 #: Words whose ids a worker remembers, about 200 MB.
 REMEMBERED_WORDS = 1_000_000
-#: Bytes of texts whose new words are encoded together.
-SLICE_BYTES = 1 << 20
 #: Stands for a NULL document id in files; it sorts first, as NULL does.
 NO_ID = -(1 << 63)
 
@@ -56,19 +54,16 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.known = Tokenizer.from_str(definition), {}
 
-    def ids(self, texts: list[bytes]) -> Iterator[np.ndarray]:
-        """The ids of each text. Words that are new in any of them are encoded in one call."""
-        split = [None if b"<|" in text else text.lower().split() for text in texts]
-        words = set().union(*filter(None, split))
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        if new := words.difference(self.known):
+    def ids(self, text: bytes) -> np.ndarray:
+        if b"<|" in text:
+            return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, np.uint32)
+        words = text.lower().split()
+        if new := set(words).difference(self.known):
+            if len(self.known) > REMEMBERED_WORDS:
+                self.known.clear()
+                new = set(words)
             self._learn(new)
-        for text, found in zip(texts, split):
-            if found is None:
-                yield np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, np.uint32)
-            else:
-                yield np.frombuffer(b"".join(map(self.known.__getitem__, found)), np.uint32)
+        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32)
 
     def _learn(self, words: set[bytes]) -> None:
         parts = {w: m.groups() for w in words if (m := TAIL.fullmatch(w))}
@@ -92,26 +87,13 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID)
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, pack, end = encoder(definition.value), zstandard.ZstdCompressor(1), np.array([end_id], np.uint32)
         for batch in batches:
-            packed = [pack.compress(planes(np.concatenate((ids, end))))
-                      for texts in slices(batch["text"].cast(pa.binary())) for ids in words.ids(texts)]
+            texts = batch["text"].cast(pa.binary())
+            packed = [pack.compress(planes(np.concatenate((words.ids(t.as_py() or b""), end)))) for t in texts]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(packed, pa.binary())], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary")
 
 
-def slices(column: pa.Array) -> Iterator[list[bytes]]:
-    """The texts of a column, about ``SLICE_BYTES`` at a time. NULL texts are empty."""
-    texts, size = [], 0
-    for text in column:
-        texts.append(text.as_py() or b"")
-        size += len(texts[-1])
-        if size >= SLICE_BYTES:
-            yield texts
-            texts, size = [], 0
-    if texts:
-        yield texts
-
-
 def planes(ids: np.ndarray) -> bytes:
     """First all lowest bytes, then all next ones, and so on: the upper ones compress to almost nothing."""
     return np.ascontiguousarray(ids.view(np.uint8).reshape(-1, 4).T).tobytes()
