@@ -28,3 +28,8 @@ def org_levels(node: Column) -> Column:
                 .otherwise(F.conv(F.substring(t, 4, 3), 2, 10).cast("int") + 8))
 
     return F.when(bits == "", F.array().cast("array<int>")).when(valid, F.transform(tokens, value))
+
+
+def level_path(levels: str | Column) -> Column:
+    """Level values as a readable path: ``/`` for the root, ``/2/1/`` for a position below it; NULL stays NULL."""
+    return F.concat(F.lit("/"), F.array_join(F.transform(levels, lambda v: F.concat(v.cast("string"), F.lit("/"))), ""))
