@@ -8,6 +8,7 @@ replayed batches change nothing.
 from __future__ import annotations
 
 import hashlib
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,10 @@ from starspark.sources.writers import load_replace, path_exists, read_current
 # cannot be resumed by a different plan.
 STATE_VERSION = "v3"
 
+# At most this many batches take in what has arrived. Every batch compares with the whole target or stores it anew, so
+# batches of a fixed size would make the work grow with the square of the input.
+BATCHES = 8
+
 
 def _tag(source: str) -> str:
     return f"{STATE_VERSION}-{hashlib.sha1(source.encode()).hexdigest()[:10]}"
@@ -37,10 +42,14 @@ def _target(spark: SparkSession, name: str, source: str) -> str:
 
 
 def read_stream(spark: SparkSession, source: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files landing in the folder ``source``, oldest first."""
+    """Stream the Parquet files landing in the folder ``source``, oldest first.
+
+    A batch takes ``files_per_batch`` files, or one of ``BATCHES`` equal shares of the folder if that is more.
+    """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        share = math.ceil(len(spark.read.schema(schema).parquet(source).inputFiles()) / BATCHES)
+        reader = reader.option("maxFilesPerTrigger", max(files_per_batch, share))
     return reader.parquet(source)
 
 

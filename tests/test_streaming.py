@@ -7,6 +7,19 @@ from pyspark.sql import functions as F
 from starspark.streaming import loads
 
 
+def batches(spark, name, folder):
+    return len([f for f in os.listdir(f"{loads.stream_checkpoint(spark, name, folder)}/commits") if f.isdigit()])
+
+
+def test_many_files_arrive_in_few_batches(spark, tmp_path):
+    lines = spark.range(60).selectExpr("id div 3 salesorderid", "id % 50 salesorderdetailid")
+    folder = str(tmp_path / "lines")
+    lines.repartition(30).write.parquet(folder)
+    out = loads.order_lines_stream_load(spark, folder, lines.schema, files_per_batch=2)
+    assert sorted(r.salesorderdetailid for r in out.collect()) == list(range(50))
+    assert 1 < batches(spark, "order_lines", folder) <= 8
+
+
 def test_medal_tally_resumes(spark, tmp_path):
     rows = [("A", "GOLD"), ("A", "GOLD"), ("B", "SILVER"), ("A", "BRONZE"), ("B", "SILVER")]
     df = spark.createDataFrame([(c, m, i % 2) for i, (c, m) in enumerate(rows)], "country_name string, medal_type string, _part int")
