@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starspark.session import table_path, warehouse_dir
+from starspark.session import ROCKSDB, STATE_STORE, table_path, warehouse_dir
 from starspark.sources.writers import load_replace, path_exists, read_current
 
 
@@ -53,9 +53,15 @@ def read_stream(spark: SparkSession, source: str, schema: StructType, files_per_
     return reader.parquet(source)
 
 
-def _run(query_builder, checkpoint: str) -> None:
-    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
+def _run(spark: SparkSession, query_builder, checkpoint: str) -> None:
+    # Stream state grows with all keys ever seen, so it is kept off the JVM heap whatever the session says.
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        q.awaitTermination()
+    finally:
+        spark.conf.set(STATE_STORE, before) if before else spark.conf.unset(STATE_STORE)
     if q.exception():
         raise q.exception()
 
@@ -81,7 +87,7 @@ def order_lines_stream_load(spark: SparkSession, source: str, schema: StructType
         new.select(*columns).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
     stream = read_stream(spark, source, schema, files_per_batch)
-    _run(stream.writeStream.foreachBatch(load_batch), stream_checkpoint(spark, "order_lines", source))
+    _run(spark, stream.writeStream.foreachBatch(load_batch), stream_checkpoint(spark, "order_lines", source))
     if not path_exists(spark, target):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(target).select(*columns)
@@ -106,7 +112,7 @@ def daily_sales_stream(spark: SparkSession, source: str, schema: StructType, fil
     daily = orders.groupBy(F.to_date("orderdate").alias("order_date")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("subtotal").cast("decimal(29,4)").alias("subtotal"),
         F.sum("totaldue").cast("decimal(29,4)").alias("totaldue"))
-    _run(daily.writeStream.outputMode("complete").foreachBatch(_write_state(target)),
+    _run(spark, daily.writeStream.outputMode("complete").foreachBatch(_write_state(target)),
          stream_checkpoint(spark, "daily_sales", source))
     return read_current(spark, target)
 
@@ -116,7 +122,7 @@ def medal_tally_stream(spark: SparkSession, source: str, schema: StructType, fil
     target = _target(spark, "medal_tally", source)
     stream = read_stream(spark, source, schema, files_per_batch)
     tally = stream.groupBy("country_name", "medal_type").agg(F.count(F.lit(1)).alias("medals"))
-    _run(tally.writeStream.outputMode("complete").foreachBatch(_write_state(target)),
+    _run(spark, tally.writeStream.outputMode("complete").foreachBatch(_write_state(target)),
          stream_checkpoint(spark, "medal_tally", source))
     return read_current(spark, target)
 

@@ -20,6 +20,16 @@ def test_many_files_arrive_in_few_batches(spark, tmp_path):
     assert 1 < batches(spark, "order_lines", folder) <= 8
 
 
+def test_daily_sales_of_many_files_take_few_batches(spark, tmp_path):
+    orders = spark.range(60).selectExpr("id % 50 salesorderid", "timestamp_ntz'2012-01-01' orderdate",
+                                        "cast(2 as decimal(19,4)) subtotal", "cast(3 as decimal(19,4)) totaldue")
+    folder = str(tmp_path / "headers")
+    orders.repartition(30).write.parquet(folder)
+    out = loads.daily_sales_stream(spark, folder, orders.schema).collect()
+    assert [(r.orders, int(r.subtotal), int(r.totaldue)) for r in out] == [(50, 100, 150)]
+    assert 1 < batches(spark, "daily_sales", folder) <= 8
+
+
 def test_medal_tally_resumes(spark, tmp_path):
     rows = [("A", "GOLD"), ("A", "GOLD"), ("B", "SILVER"), ("A", "BRONZE"), ("B", "SILVER")]
     df = spark.createDataFrame([(c, m, i % 2) for i, (c, m) in enumerate(rows)], "country_name string, medal_type string, _part int")
