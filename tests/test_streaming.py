@@ -30,6 +30,14 @@ def test_daily_sales_of_many_files_take_few_batches(spark, tmp_path):
     assert 1 < batches(spark, "daily_sales", folder) <= 8
 
 
+def test_medals_of_many_files_take_few_batches(spark, tmp_path):
+    medals = spark.range(60).selectExpr("'A' country_name", "'GOLD' medal_type")
+    folder = str(tmp_path / "medals")
+    medals.repartition(30).write.parquet(folder)
+    assert [r.medals for r in loads.medal_tally_stream(spark, folder, medals.schema).collect()] == [60]
+    assert 1 < batches(spark, "medal_tally", folder) <= 8
+
+
 def test_medal_tally_resumes(spark, tmp_path):
     rows = [("A", "GOLD"), ("A", "GOLD"), ("B", "SILVER"), ("A", "BRONZE"), ("B", "SILVER")]
     df = spark.createDataFrame([(c, m, i % 2) for i, (c, m) in enumerate(rows)], "country_name string, medal_type string, _part int")
