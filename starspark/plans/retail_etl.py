@@ -3,7 +3,7 @@ reason and order enrichment facts (insert-only), the person upsert and the order
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starspark.functions.scalars import date_key, map_values, order_number, strip_text, threshold_flag
@@ -117,14 +117,14 @@ def fact_sales_reason(spark: SparkSession, root: str) -> DataFrame:
 
 def build_fact_order_enrichment(headers: DataFrame, details: DataFrame, high_value: int = 8000) -> DataFrame:
     """Each distinct order line with its order's mean discount, processing time and a high-value flag."""
-    lines = numbered_lines(dedupe_lines(details))
+    order = Window.partitionBy("salesorderid")
     # Discounts are summed up as decimals, so the mean does not depend on the order in which tasks finish.
-    avg_disc = lines.groupBy("salesorderid").agg(F.try_divide(
-        F.sum("unitpricediscount").cast("double"), F.count("unitpricediscount")).alias("average_discount"))
+    mean = F.try_divide(F.sum("unitpricediscount").over(order).cast("double"), F.count("unitpricediscount").over(order))
+    lines = numbered_lines(dedupe_lines(details)).where("salesorderid is not null").withColumn("average_discount", mean)
     h = headers.dropDuplicates(["salesorderid"]).select(
         "salesorderid", (F.col("shipdate") - F.col("orderdate")).alias("order_processing_duration"),
         threshold_flag("totaldue", high_value).alias("is_high_value_order"))
-    j = lines.join(avg_disc, "salesorderid").join(h, "salesorderid", "left")
+    j = lines.join(h, "salesorderid", "left")
     return j.select(order_number("salesorderid").alias("salesordernumber"),
                     F.col("linenumber").cast("int").alias("salesorderlinenumber"), "average_discount",
                     "order_processing_duration",
