@@ -103,7 +103,7 @@ def build_fact_sales_reason(headers: DataFrame, details: DataFrame, reasons: Dat
     r = reasons.select("salesorderid", "salesreasonid").distinct()
     return lines.join(r, "salesorderid").select(
         order_number("salesorderid").alias("salesordernumber"), F.col("linenumber").cast("int").alias("salesorderlinenumber"),
-        F.col("salesreasonid").cast("int").alias("salesreasonkey")).distinct()
+        F.col("salesreasonid").cast("int").alias("salesreasonkey"))
 
 
 def fact_sales_reason(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from decimal import Decimal
 
 from starspark.plans.retail import dedupe_lines, numbered_lines
-from starspark.plans.retail_etl import build_fact_order_enrichment
+from starspark.plans.retail_etl import build_fact_order_enrichment, build_fact_sales_reason
 
 LINES = [(1, 12, "0.1"), (1, 11, "0.3"), (1, 12, "0.1"), (2, 13, None), (2, None, "0.5"), (2, None, "0.5"), (3, 14, "0")]
 
@@ -33,3 +33,11 @@ def test_mean_discount_needs_no_second_pass_over_the_lines(spark):
     got = sorted((r.salesordernumber, r.salesorderlinenumber, r.average_discount, r.is_high_value_order) for r in fact.collect())
     assert got == [("SO1", 1, 0.2, 1), ("SO1", 2, 0.2, 1), ("SO2", 1, 0.5, 0), ("SO2", 2, 0.5, 0), ("SO3", 1, 0.0, 0)]
     assert operators(fact).count("Join") == 1
+
+
+def test_reasons_of_lines_are_distinct_without_another_shuffle(spark):
+    headers = spark.createDataFrame([(1,), (1,), (2,)], "salesorderid long")
+    reasons = spark.createDataFrame([(1, 5), (1, 5), (1, 6), (3, 5)], "salesorderid long, salesreasonid int")
+    fact = build_fact_sales_reason(headers, order_lines(spark), reasons)
+    assert sorted(tuple(r) for r in fact.collect()) == [("SO1", 1, 5), ("SO1", 1, 6), ("SO1", 2, 5), ("SO1", 2, 6)]
+    assert "hashpartitioning(salesordernumber" not in operators(fact)
