@@ -29,8 +29,9 @@ def forecast_months(series: DataFrame, key: str, value: str, last: int, horizon:
     value = F.coalesce(F.col("value"), F.lit(0)).cast("double")
     at = F.col("at").cast("double")
     recent = F.col("at") > last - SHARE_MONTHS
-    line = months.join(sums, "at", "left").agg(F.regr_slope(value, at).alias("slope"), F.avg(value).alias("mean"),
-                                               F.regr_intercept(value, at).alias("start"))
+    # A few dozen months in one task and in order: equal input gives the same line to the last digit.
+    ordered = months.join(sums, "at", "left").coalesce(1).sortWithinPartitions("at")
+    line = ordered.agg(F.regr_slope(value, at).alias("slope"), F.avg(value).alias("mean"), F.regr_intercept(value, at).alias("start"))
     total = F.greatest(F.lit(0.0), F.coalesce(F.col("start") + F.col("slope") * F.col("at"), "mean"))
     ahead = F.sequence(F.lit(last + 1), F.lit(last + horizon))
     totals = line.select("*", F.explode(ahead).alias("at")).select("at", total.alias("total"))
