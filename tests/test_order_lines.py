@@ -2,6 +2,7 @@
 
 from decimal import Decimal
 
+from starspark.operators import keys
 from starspark.plans.retail import dedupe_lines, numbered_lines
 from starspark.plans.retail_etl import build_fact_order_enrichment, build_fact_sales_reason
 
@@ -26,6 +27,15 @@ def test_copies_go_and_lines_are_numbered_in_one_sort(spark):
     assert plan.count("Sort [") == 1 and "Aggregate" not in plan
 
 
+def test_more_lines_give_more_tasks(spark, monkeypatch):
+    few = numbered_lines(dedupe_lines(order_lines(spark)))
+    monkeypatch.setattr(keys, "TASK_ROWS", 1)
+    many = numbered_lines(dedupe_lines(order_lines(spark)))
+    assert many.rdd.getNumPartitions() == len(LINES) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert operators(many).count("Exchange") == 1
+    assert sorted(map(str, many.collect())) == sorted(map(str, few.collect()))
+
+
 def test_mean_discount_needs_no_second_pass_over_the_lines(spark):
     headers = spark.sql("""select 1L salesorderid, timestamp_ntz'2012-01-01' orderdate, timestamp_ntz'2012-01-03' shipdate,
                            cast(9000 as decimal(19,4)) totaldue""")
