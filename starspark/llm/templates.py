@@ -12,7 +12,7 @@ is shuffled once at most, to take out its dropped lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starspark.llm.storage import stored
@@ -46,17 +46,43 @@ def plain_lines(docs: DataFrame) -> DataFrame:
             .withColumn("plain", F.btrim("plain")).where("plain != ''"))
 
 
+def template_lines(docs: DataFrame) -> DataFrame:
+    """``doc_id, version, line`` with the hashes of each line's ``wording``, of its ``leaf`` in the tree and of its ``parts``."""
+    n = F.size(F.split("plain", " "))
+    return plain_lines(docs).select(
+        "doc_id", "version", "line", F.xxhash64("plain").alias("wording"),
+        F.xxhash64(n, F.substring_index("plain", " ", LEADING_WORDS)).alias("leaf"),
+        F.transform(line_parts(F.col("plain"), n), lambda part: F.xxhash64(part)).alias("parts"))
+
+
 def sent_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= FEW_KEYS else keys
 
 
+def shared_by_wordings(rows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that different wordings have."""
+    return stored(rows.groupBy(key).agg(F.min("wording").alias("least"), F.max("wording").alias("most"))
+                  .where("least < most").select(key), f"shared-{key}")
+
+
+def lines_to_compare(lines: DataFrame) -> DataFrame:
+    """``part, wording`` for the parts that different lines of a leaf share.
+
+    Lines alone in their leaf are left out before parts are looked up. Lines that agree in most words share many parts;
+    parts that the same lines share are one.
+    """
+    crowded = lines.join(sent_if_few(shared_by_wordings(lines, "leaf")), "leaf", "left_semi")
+    parts = (crowded.select("wording", "leaf", F.posexplode("parts").alias("at", "part"))
+             .select("wording", F.xxhash64("leaf", "at", "part").alias("part")))
+    group = Window.partitionBy("part")
+    return (parts.join(sent_if_few(shared_by_wordings(parts, "part")), "part", "left_semi").distinct()
+            .select(F.xxhash64(F.min("wording").over(group), F.max("wording").over(group), F.count("*").over(group),
+                               F.bit_xor(F.xxhash64("wording")).over(group)).alias("part"), "wording").distinct())
+
+
 def varied_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """``wording`` of the lines that differ from a line of an earlier document in variable fields only."""
-    parts = (lines.select("wording", "leaf", F.posexplode("parts").alias("at", "part"))
-             .select("wording", F.xxhash64("leaf", "at", "part").alias("part")))
-    shared = stored(parts.groupBy("part").agg(F.min("wording").alias("least"), F.max("wording").alias("most"))
-                    .where("least < most").select("part"), "shared-parts")
-    members = stored(parts.join(sent_if_few(shared), "part", "left_semi").distinct(), "line-parts")
+    members = stored(lines_to_compare(lines), "line-parts")
     compared = stored(members.select("wording").distinct(), "compared-lines")
     worded = (plain_lines(docs).select("doc_id", F.xxhash64("plain").alias("wording"), "plain")
               .join(sent_if_few(compared), "wording", "left_semi")
@@ -75,11 +101,7 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
 
     A line goes as soon as a document with a smaller id has a line of its template.
     """
-    n = F.size(F.split("plain", " "))
-    lines = stored(plain_lines(docs).select(
-        "doc_id", "version", "line", F.xxhash64("plain").alias("wording"),
-        F.xxhash64(n, F.substring_index("plain", " ", LEADING_WORDS)).alias("leaf"),
-        F.transform(line_parts(F.col("plain"), n), lambda part: F.xxhash64(part)).alias("parts")), "lines")
+    lines = stored(template_lines(docs), "lines")
     repeated = (lines.groupBy("wording").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
                 .where("first < last").select("wording", "first"))
     varied = varied_lines(docs, lines).withColumn("first", F.lit(None).cast(lines.schema["doc_id"].dataType))

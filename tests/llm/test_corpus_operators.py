@@ -92,6 +92,15 @@ def test_short_lines_recur_too(spark):
         0: texts[0], 1: "second\n", 2: " \nthird"}
 
 
+def test_lines_are_compared_once_for_all_parts_that_they_share(spark):
+    shared = " ".join(f"w{chr(97 + i)}" for i in range(26))
+    texts = [f"{shared} one", f"{shared} two", f"alone in its leaf {shared}"]  # made up
+    lines = templates.template_lines(documents(spark, texts))
+    assert lines.where("size(parts) > 5").count() == 3
+    compared = templates.lines_to_compare(lines)
+    assert compared.count() == compared.select("wording").distinct().count() == 2
+
+
 def test_recurring_lines_equal_brute_force(spark):
     rng = random.Random(8)
     pool = [prose(rng.choice((1, 2, 3, 5, 9, 10, 12, 13, 15, 20, 30)), k).split() for k in range(40)]
