@@ -39,7 +39,8 @@ ROUNDS = 3
 KEPT_SIGNATURES = 8
 #: Up to this many documents are fetched by a broadcast list of their ids (16 bytes each), more by a shuffle.
 BROADCAST_ROWS = 1_000_000
-SLICE_BYTES = 1 << 20
+#: Bytes of text that a task turns into shingles at once; its arrays take some 50 times as much memory.
+SLICE_BYTES = 1 << 18
 #: Longs of a sketch; each bit tells whether an odd number of shingles falls to it.
 SKETCH = ("s0", "s1", "s2", "s3")
 
@@ -136,7 +137,7 @@ def read_sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader, counts = ShingleReader(), np.zeros(COUNTERS, np.int64)
         names = ["doc_id", "n_shingles", "node", "counter", *SKETCH, "wide"]
-        for batch in batches:
+        for batch in (b.slice(start, 1000) for b in batches for start in range(0, len(b), 1000)):
             sizes, keys, sketches, wide = [], [], [], []
             for shingles in reader.sets(texts_of(batch)):
                 sizes.append(len(shingles))

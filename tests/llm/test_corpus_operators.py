@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -50,6 +51,16 @@ def test_near_duplicates_equal_brute_force(spark):
     assert got == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
 
 
+def test_shingles_of_many_texts_take_little_memory():
+    texts = [prose(200, k).encode() for k in range(2000)]
+    tracemalloc.start()
+    try:
+        assert sum(len(shingles) > 0 for shingles in similarity.ShingleReader().sets(texts)) == len(texts)
+        assert tracemalloc.get_traced_memory()[1] < 40e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_near_duplicates_of_no_documents(spark):
     assert similarity.with_components(documents(spark, ["a"]).where("false")).count() == 0
 
