@@ -259,12 +259,11 @@ def similar(a: Column, b: Column) -> Column:
 
 def verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
     """The ``pairs`` (``a, b``) of nodes whose sets are similar. Whole sets are read only where wide sketches allow it."""
-    wide = sets.where("node is not null").dropDuplicates(["node"])
+    wide = wide_sketches(sets)
     first, second = (wide.select(F.col("node").alias(c), F.col("n_shingles").alias(f"_n{c}"),
                                  F.col("wide").alias(f"_{c}")) for c in "ab")
     pairs = stored(pairs.join(first, "a").join(second, "b").where(
-        (100 + SIMILARITY) * differing_bits(F.col("_a"), F.col("_b"))
-        <= (100 - SIMILARITY) * (F.col("_na") + F.col("_nb"))).select("a", "b"), "pairs")
+        few_differ(F.col("_a"), F.col("_b"), F.col("_na") + F.col("_nb"))).select("a", "b"), "pairs")
     shingles = sets_of(docs, sets, pairs.select(F.explode(F.array("a", "b")).alias("node")))
     first = shingles.select(F.col("node").alias("a"), F.col("shingles").alias("_a"))
     second = shingles.select(F.col("node").alias("b"), F.col("shingles").alias("_b"))
@@ -284,6 +283,11 @@ def differing_bits(a: Column, b: Column) -> Column:
                        lambda total, n: total + n)
 
 
+def few_differ(a: Column, b: Column, sizes: Column) -> Column:
+    """Whether wide sketches leave it open that two sets, of ``sizes`` shingles together, are similar."""
+    return (100 + SIMILARITY) * differing_bits(a, b) <= (100 - SIMILARITY) * sizes
+
+
 def sketch_bits(other: str) -> Column:
     return sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"{other}{c}"))) for c in SKETCH), F.lit(0))
 
@@ -311,11 +315,21 @@ def one_partner_each(grouped: DataFrame, turn: int) -> DataFrame:
             .agg(F.min_by("_other.node", F.struct(sketch_bits("_other.").alias("bits"), "_other.node")).alias("b")))
 
 
-def remaining_pairs(grouped: DataFrame) -> DataFrame:
-    """All pairs of nodes of different groups that share a signature and may be similar."""
-    other = grouped.select("signature", *(F.col(c).alias(f"_{c}") for c in ("node", "component", "size", *SKETCH)))
-    return (grouped.join(other, (grouped["signature"] == other["signature"])
-                         & (F.col("component") < F.col("_component")) & may_be_similar("_"))
+def wide_sketches(sets: DataFrame) -> DataFrame:
+    """``node, n_shingles, wide`` of every different set."""
+    return sets.where("node is not null").select("node", "n_shingles", "wide").dropDuplicates(["node"])
+
+
+def remaining_pairs(grouped: DataFrame, sets: DataFrame) -> DataFrame:
+    """All pairs of nodes of different groups that share a signature and may be similar by their wide sketches.
+
+    Small sketches cannot tell large sets apart, so with them alone nearly all large texts that share a passage are pairs.
+    """
+    nodes = grouped.join(wide_sketches(sets).select("node", "wide"), "node")
+    other = nodes.select("signature", *(F.col(c).alias(f"_{c}") for c in ("node", "component", "size", *SKETCH, "wide")))
+    return (nodes.join(other, (nodes["signature"] == other["signature"])
+                       & (F.col("component") < F.col("_component")) & may_be_similar("_")
+                       & few_differ(F.col("wide"), F.col("_wide"), F.col("size") + F.col("_size")))
             .select(F.col("node").alias("a"), F.col("_node").alias("b")).distinct())
 
 
@@ -330,7 +344,7 @@ def with_components(docs: DataFrame) -> DataFrame:
     for step in range(ROUNDS + 1):
         grouped = shared.withColumn("component", F.col("node")) if names is None else shared.join(
             names, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        pairs = remaining_pairs(grouped) if step == ROUNDS else one_partner_each(grouped, step)
+        pairs = remaining_pairs(grouped, sets) if step == ROUNDS else one_partner_each(grouped, step)
         found = verified(pairs, docs, sets)
         links = found if links is None else links.unionByName(found)
         names = connected_components(links)

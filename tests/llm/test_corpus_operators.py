@@ -51,6 +51,14 @@ def test_near_duplicates_equal_brute_force(spark):
     assert got == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
 
 
+def test_large_texts_that_share_a_signature_alone_are_no_pair(spark):
+    texts = [prose(3000, 5), prose(3000, 6), prose(3000, 6) + " end", prose(3000, 7)]
+    sets, _ = similarity.read_sets(documents(spark, texts))
+    nodes = by_id(sets, "node", "doc_id")
+    grouped = sets.selectExpr("1L as signature", "node", "node as component", "n_shingles as size", *similarity.SKETCH)
+    assert [{nodes[a], nodes[b]} for a, b in similarity.remaining_pairs(grouped, sets).collect()] == [{1, 2}]
+
+
 def test_shingles_of_many_texts_take_little_memory():
     texts = [prose(200, k).encode() for k in range(2000)]
     tracemalloc.start()
