@@ -37,6 +37,8 @@ COUNTERS = 1 << 15
 ROUNDS = 3
 #: Of the signatures that the same three or more nodes share, at most so many are kept; two nodes keep one.
 KEPT_SIGNATURES = 8
+#: Signatures of a node that tell whether a pair has met before; two nodes that share many share one of these.
+FIRST_SIGNATURES = 32
 #: Up to this many documents are fetched by a broadcast list of their ids (16 bytes each), more by a shuffle.
 BROADCAST_ROWS = 1_000_000
 #: Bytes of text that a task turns into shingles at once; its arrays take some 50 times as much memory.
@@ -321,16 +323,27 @@ def wide_sketches(sets: DataFrame) -> DataFrame:
 
 
 def remaining_pairs(grouped: DataFrame, sets: DataFrame) -> DataFrame:
-    """All pairs of nodes of different groups that share a signature and may be similar by their wide sketches.
+    """All pairs of nodes of different groups that share a signature and may be similar by their wide sketches."""
+    return meetings(grouped, sets).distinct()
+
+
+def meetings(grouped: DataFrame, sets: DataFrame) -> DataFrame:
+    """The remaining pairs; some come out more than once.
 
     Small sketches cannot tell large sets apart, so with them alone nearly all large texts that share a passage are pairs.
+    Nodes that share many signatures meet at the first of them, not at each. A pair repeats only if its first shared
+    signature is beyond the ``FIRST_SIGNATURES`` smallest ones of a node; none is lost.
     """
-    nodes = grouped.join(wide_sketches(sets).select("node", "wide"), "node")
-    other = nodes.select("signature", *(F.col(c).alias(f"_{c}") for c in ("node", "component", "size", *SKETCH, "wide")))
-    return (nodes.join(other, (nodes["signature"] == other["signature"])
+    first = grouped.groupBy("node").agg(
+        F.slice(F.array_sort(F.collect_set("signature")), 1, FIRST_SIGNATURES).alias("first"))
+    nodes = grouped.join(wide_sketches(sets).select("node", "wide"), "node").join(first, "node")
+    other = nodes.select(*(F.col(c).alias(f"_{c}") for c in nodes.columns))
+    met = F.array_min(F.array_intersect("first", "_first")) < F.col("signature")
+    return (nodes.join(other, (F.col("signature") == F.col("_signature"))
                        & (F.col("component") < F.col("_component")) & may_be_similar("_")
-                       & few_differ(F.col("wide"), F.col("_wide"), F.col("size") + F.col("_size")))
-            .select(F.col("node").alias("a"), F.col("_node").alias("b")).distinct())
+                       & few_differ(F.col("wide"), F.col("_wide"), F.col("size") + F.col("_size"))
+                       & ~F.coalesce(met, F.lit(False)))
+            .select(F.col("node").alias("a"), F.col("_node").alias("b")))
 
 
 def with_components(docs: DataFrame) -> DataFrame:

@@ -59,6 +59,16 @@ def test_large_texts_that_share_a_signature_alone_are_no_pair(spark):
     assert [{nodes[a], nodes[b]} for a, b in similarity.remaining_pairs(grouped, sets).collect()] == [{1, 2}]
 
 
+def test_texts_that_share_many_signatures_meet_once(spark):
+    words = [f"w{i}" for i in range(300)]
+    sets, _ = similarity.read_sets(documents(spark, [" ".join(words[:n]) for n in (300, 290, 280)]))
+    grouped = sets.selectExpr("explode(sequence(1L, 90L)) as signature", "node", "node as component",
+                              "n_shingles as size", *similarity.SKETCH)
+    assert similarity.meetings(grouped, sets).count() == 3
+    apart = grouped.where("signature > 80 or signature % 3 = pmod(node, 3)")
+    assert similarity.remaining_pairs(apart, sets).count() == 3
+
+
 def test_shingles_of_many_texts_take_little_memory():
     texts = [prose(200, k).encode() for k in range(2000)]
     tracemalloc.start()
