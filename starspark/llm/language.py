@@ -127,7 +127,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(start, 4 * ROWS) for b in batches for start in range(0, len(b), 4 * ROWS)):
             languages = pa.array(shared.value.predict(batch["text"])[0], pa.string())
             at, columns = batch.schema.get_field_index("lang"), batch.columns
             columns[at] = pc.coalesce(columns[at], languages.cast(columns[at].type))

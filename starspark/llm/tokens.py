@@ -15,7 +15,8 @@ import os
 import re
 import uuid
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,9 @@ from starspark.session import table
 
 END_ID = 2
 BLOCK_TOKENS = 1 << 20
-#: Words whose ids a worker remembers, about 200 MB.
-REMEMBERED_WORDS = 1_000_000
+#: Words whose ids a worker remembers, about 100 MB. Frequent words come early: when there are more, so many of those
+#: learned first stay.
+REMEMBERED_WORDS, FIRST_WORDS = 500_000, 200_000
 #: Stands for a NULL document id in files; it sorts first, as NULL does.
 NO_ID = -(1 << 63)
 
@@ -47,21 +49,26 @@ class WordEncoder:
     """Encodes texts word by word and remembers the ids of words.
 
     For tokenizers that drop white space and ignore case: no token then spans two words. Texts that may hold special
-    tokens are encoded as a whole.
+    tokens are encoded as a whole. As a broadcast value it is kept from task to task, so that a worker encodes a frequent
+    word once, and its memory is free again when the worker turns to other work.
     """
 
     def __init__(self, definition: str):
+        self.definition, self.known = definition, {}
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer, self.known = Tokenizer.from_str(definition), {}
+        return Tokenizer.from_str(self.definition)
 
     def ids(self, text: bytes) -> np.ndarray:
         if b"<|" in text:
             return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, np.uint32)
         words = text.lower().split()
         if new := set(words).difference(self.known):
-            if len(self.known) > REMEMBERED_WORDS:
-                self.known.clear()
-                new = set(words)
+            if len(self.known) + len(new) > REMEMBERED_WORDS:
+                self.known = dict(islice(self.known.items(), FIRST_WORDS))
+                new = set(words).difference(self.known)
             self._learn(new)
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32)
 
@@ -73,22 +80,16 @@ class WordEncoder:
         self.known.update((w, self.known[a] + self.known[b]) for w, (a, b) in parts.items())
 
 
-@lru_cache(maxsize=1)
-def encoder(definition: str) -> WordEncoder:
-    """Kept from task to task, so that a worker encodes a frequent word once."""
-    return WordEncoder(definition)
-
-
 def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID) -> DataFrame:
     """``doc_id, ids`` per row: the text's token ids and ``end_id``, compressed. NULL texts are empty."""
     with open(tokenizer_file, encoding="utf-8") as f:
-        definition = docs.sparkSession.sparkContext.broadcast(f.read())
+        words = docs.sparkSession.sparkContext.broadcast(WordEncoder(f.read()))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, pack, end = encoder(definition.value), zstandard.ZstdCompressor(1), np.array([end_id], np.uint32)
-        for batch in batches:
+        ids, pack, end = words.value.ids, zstandard.ZstdCompressor(1), np.array([end_id], np.uint32)
+        for batch in (b.slice(start, 1000) for b in batches for start in range(0, len(b), 1000)):
             texts = batch["text"].cast(pa.binary())
-            packed = [pack.compress(planes(np.concatenate((words.ids(t.as_py() or b""), end)))) for t in texts]
+            packed = [pack.compress(planes(np.concatenate((ids(t.as_py() or b""), end)))) for t in texts]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(packed, pa.binary())], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary")

@@ -166,6 +166,13 @@ def test_benchmark_passages_are_found_and_cut(spark):
     assert clean == {0: texts[0], 1: "zz , yy", 2: "a ! b", 3: texts[3], 4: None, 5: ""}
 
 
+def test_long_batches_are_cut_in_slices(spark):
+    shared = spark.sparkContext.broadcast(decontamination.ItemAutomaton([(1, b"one two three")], 3))
+    batch = pa.RecordBatch.from_pydict({"text": ["so one two three and many more words follow"] * 2500})
+    found = list(decontamination._cutting([shared], 0.8)(iter([batch])))
+    assert [len(b) for b in found] == [1000, 1000, 500] and "two" not in found[2]["text"][499].as_py()
+
+
 def test_cut_is_the_same_for_any_number_of_shares(spark, monkeypatch):
     passages = [prose(30, k) for k in range(50, 56)]
     a, b = passages[0].split(), passages[1].split()
@@ -271,6 +278,17 @@ def test_token_files_hold_the_tokenizers_ids(spark):
     assert by_id(tokens.token_digests(documents(spark, texts), path), "doc_id", "start", "n_tokens", "ids_crc32") == expected
 
 
+def test_few_words_are_remembered(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 100)
+    monkeypatch.setattr(tokens, "FIRST_WORDS", 20)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = tokens.WordEncoder(f.read())
+    for n in range(50):
+        text = "the river " + " ".join(f"word{n * 30 + i}." for i in range(10))
+        assert encoder.ids(text.encode()).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(encoder.known) <= 120 and b"river" in encoder.known
+
+
 def test_variable_length_code_round_trip():
     ranks = np.array([0, 255, 256, 65535, 65536, 1 << 24, (1 << 32) - 1, 7, 9], np.uint32)
     for n in range(len(ranks) + 1):
